@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effectlab.operators import metrics
+from effectlab.operators import datasets, metrics, sampling
+from effectlab.operators import pairs as pairs_ops
 from effectlab.sources.tables import read_table
 
 
@@ -62,3 +63,95 @@ def mean_score_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def direction_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.direction_accuracy(align_predictions(spark, base_dir))
+
+
+# ---- dataset build from effect statistics ----------------------------------------------------
+
+def ingest_screen_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    kept, _ = datasets.ingest_screen_effects(read_table(spark, base_dir, "screen_effects"))
+    return kept
+
+
+def label_screen_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return datasets.label_screen_effects(read_table(spark, base_dir, "screen_effects"))
+
+
+def build_labelled_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return datasets.build_labelled_pairs(read_table(spark, base_dir, "screen_effects"))
+
+
+def eligible_perts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return datasets.eligible_perts(build_labelled_pairs(spark, base_dir))
+
+
+def top_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = build_labelled_pairs(spark, base_dir)
+    return datasets.top_effects(pairs, datasets.eligible_perts(pairs))
+
+
+def disjoint_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return datasets.disjoint_split(build_labelled_pairs(spark, base_dir), seed=42)
+
+
+def sample_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = build_labelled_pairs(spark, base_dir)
+    positives = datasets.top_effects(pairs, datasets.eligible_perts(pairs))
+    return datasets.sample_negatives(pairs, positives, seed=42)
+
+
+def build_benchmark_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return datasets.build_benchmark_pairs(read_table(spark, base_dir, "screen_effects"), seed=42)
+
+
+# ---- labelled pairs ---------------------------------------------------------------------------
+
+def ingest_gene_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean, _ = pairs_ops.ingest_gene_pairs(read_table(spark, base_dir, "gene_pairs"))
+    return clean
+
+
+def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.label_distribution(read_table(spark, base_dir, "gene_pairs"))
+
+
+def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.dataset_profile(read_table(spark, base_dir, "gene_pairs"))
+
+
+def split_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.split_overlap(read_table(spark, base_dir, "gene_pairs"))
+
+
+def summarize_by_pert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.summarize_by_pert(read_table(spark, base_dir, "gene_pairs"))
+
+
+def summarize_by_gene(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.summarize_by_gene(read_table(spark, base_dir, "gene_pairs"))
+
+
+# ---- samples and splits -----------------------------------------------------------------------
+
+def blocked_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.blocked_split_of_training(read_table(spark, base_dir, "gene_pairs"), seed=0)
+
+
+def allocate_quotas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.allocate_quotas(sampling.train_strata(read_table(spark, base_dir, "gene_pairs")), n=150)
+
+
+def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.stratified_sample(sampling.train_strata(read_table(spark, base_dir, "gene_pairs")),
+                                      n=150, seed=42)
+
+
+def seeded_shuffle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.seeded_shuffle(read_table(spark, base_dir, "gene_pairs"), seed=42)
+
+
+def cap_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.cap_rows(read_table(spark, base_dir, "gene_pairs"), n=500)
+
+
+def sample_fewshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sampling.sample_fewshot(read_table(spark, base_dir, "gene_pairs"))
