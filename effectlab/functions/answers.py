@@ -47,7 +47,7 @@ def answer_portion(text) -> Column:
     t = col_(text)
     after_marker = strip_ws(F.regexp_extract(t, _AFTER_LAST_MARKER, 1))
     lines = F.filter(F.split(t, "\n"), lambda line: strip_ws(line) != "")
-    last_line = strip_ws(F.element_at(lines, -1))
+    last_line = strip_ws(F.try_element_at(lines, F.lit(-1)))
     return F.when(t.rlike(_HAS_MARKER), after_marker).otherwise(F.coalesce(last_line, t))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effectlab.operators import datasets, metrics, sampling
+from effectlab.operators import datasets, metrics, responses, sampling
 from effectlab.operators import pairs as pairs_ops
 from effectlab.sources.tables import read_table
 
@@ -155,3 +155,66 @@ def cap_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_fewshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return sampling.sample_fewshot(read_table(spark, base_dir, "gene_pairs"))
+
+
+# ---- response logs ----------------------------------------------------------------------------
+
+def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "model_responses")
+
+
+def latest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.latest_responses(_responses(spark, base_dir))
+
+
+def flatten_completions(spark: SparkSession, base_dir: str) -> DataFrame:
+    flat, _ = responses.flatten_completions(_responses(spark, base_dir))
+    return flat
+
+
+def _flat(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.parsed_successful(_responses(spark, base_dir))
+
+
+def split_reasoning(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.split_reasoning(_flat(spark, base_dir))
+
+
+def classify_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.classify_responses(_flat(spark, base_dir))
+
+
+def extract_tagged_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.extract_tagged_answers(_flat(spark, base_dir))
+
+
+def logprob_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.logprob_predictions(_flat(spark, base_dir), mode="strict")
+
+
+def logprob_predictions_loose(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.logprob_predictions(_flat(spark, base_dir), mode="loose")
+
+
+def sanitize_logprobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.sanitize_logprobs(_responses(spark, base_dir))
+
+
+def first_token_logprobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.first_token_logprobs(_flat(spark, base_dir))
+
+
+def run_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.run_health(_responses(spark, base_dir))
+
+
+def json_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.json_predictions(_flat(spark, base_dir))
+
+
+def fenced_json_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.fenced_json_predictions(_flat(spark, base_dir))
+
+
+def normalize_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.normalize_predictions(fenced_json_predictions(spark, base_dir))
