@@ -7,8 +7,10 @@ operators, with the defaults of the benchmark.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from effectlab.operators import datasets, metrics, responses, sampling
+from effectlab.operators import (agents, datasets, evidence, experiments, inference, metrics, prompts, responses,
+                                 sampling, submissions)
 from effectlab.operators import pairs as pairs_ops
 from effectlab.sources.tables import read_table
 
@@ -218,3 +220,146 @@ def fenced_json_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.normalize_predictions(fenced_json_predictions(spark, base_dir))
+
+
+# ---- prompts ----------------------------------------------------------------------------------
+
+def _questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.test_questions(read_table(spark, base_dir, "gene_pairs"))
+
+
+def latest_prompt_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompts.latest_prompt_overrides(read_table(spark, base_dir, "prompt_overrides"))
+
+
+def render_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompts.render_prompts(_questions(spark, base_dir), read_table(spark, base_dir, "prompt_templates"))
+
+
+def render_fewshot_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = read_table(spark, base_dir, "gene_pairs")
+    seeds = sampling.DEFAULT_SEEDS
+    return prompts.render_fewshot_prompts(pairs_ops.test_questions(pairs), sampling.sample_fewshot(pairs, seeds, 2),
+                                          seeds)
+
+
+def resolve_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompts.resolve_prompts(_questions(spark, base_dir), read_table(spark, base_dir, "prompt_overrides"),
+                                   read_table(spark, base_dir, "prompt_templates"), template_id=1)
+
+
+def prompt_token_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompts.prompt_token_audit(resolve_prompts(spark, base_dir), budget=4096)
+
+
+def build_chat_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompts.build_chat_records(read_table(spark, base_dir, "gene_pairs"))
+
+
+# ---- requests ---------------------------------------------------------------------------------
+
+def expand_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inference.expand_seeds(_questions(spark, base_dir))
+
+
+def pending_requests(spark: SparkSession, base_dir: str, run_id: str = "r000-tag") -> DataFrame:
+    return inference.pending_requests(expand_seeds(spark, base_dir), _responses(spark, base_dir), run_id)
+
+
+# ---- agents and evidence ----------------------------------------------------------------------
+
+def _traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "agent_traces")
+
+
+def agent_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.agent_answers(_traces(spark, base_dir))
+
+
+def nest_agent_traces(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.nest_agent_traces(_traces(spark, base_dir))
+
+
+def token_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.token_usage(_traces(spark, base_dir))
+
+
+def tool_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.tool_usage(_traces(spark, base_dir))
+
+
+def _annotations(spark: SparkSession, base_dir: str) -> DataFrame:
+    ann = read_table(spark, base_dir, "gene_annotations")
+    return ann.withColumn("_stored_order", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def lookup_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evidence.lookup_examples(read_table(spark, base_dir, "gene_pairs"))
+
+
+def annotate_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evidence.annotate_entities(read_table(spark, base_dir, "gene_pairs"), _annotations(spark, base_dir),
+                                      order_col="_stored_order")
+
+
+def top_partners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evidence.top_partners(read_table(spark, base_dir, "gene_pairs"),
+                                 read_table(spark, base_dir, "gene_interactions"), k=10)
+
+
+def resolve_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    requests = agents.tool_requests(_traces(spark, base_dir))
+    return evidence.resolve_tool_calls(requests, read_table(spark, base_dir, "gene_pairs"),
+                                       _annotations(spark, base_dir).drop("_stored_order"),
+                                       read_table(spark, base_dir, "gene_interactions"))
+
+
+# ---- submissions ------------------------------------------------------------------------------
+
+def ensemble_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return submissions.ensemble_seeds(_responses(spark, base_dir))
+
+
+def pivot_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return submissions.pivot_seeds(_responses(spark, base_dir))
+
+
+def track_a_submission(spark: SparkSession, base_dir: str, run_id: str = "r000-tag",
+                       model_name: str = "prompt-only") -> DataFrame:
+    return submissions.track_a_submission(_questions(spark, base_dir), _responses(spark, base_dir), run_id, model_name)
+
+
+def track_b_submission(spark: SparkSession, base_dir: str, run_id: str = "r000-agent",
+                       model_name: str = "tool-agent") -> DataFrame:
+    questions = _questions(spark, base_dir)
+    tokens = submissions.prompt_tokens_for(questions, read_table(spark, base_dir, "prompt_overrides"),
+                                           read_table(spark, base_dir, "prompt_templates"), budget=16384)
+    return submissions.track_b_submission(questions, _traces(spark, base_dir), tokens, run_id, model_name, n_tools=7)
+
+
+def track_c_submission(spark: SparkSession, base_dir: str, run_id: str = "r000-think",
+                       model_name: str = "tuned-small") -> DataFrame:
+    return submissions.track_c_submission(_questions(spark, base_dir), _responses(spark, base_dir), run_id,
+                                          model_name, seed=42)
+
+
+def fill_submission_template(spark: SparkSession, base_dir: str, template_run: str = "u000-A0",
+                             run_id: str = "r000-tag") -> DataFrame:
+    subs = read_table(spark, base_dir, "submission_rows").filter(F.col("run_id") == template_run)
+    new = submissions.ensemble_seeds(_responses(spark, base_dir).filter(F.col("run_id") == run_id))
+    return submissions.fill_submission_template(subs.drop("seed_predictions"), new)
+
+
+# ---- experiments ------------------------------------------------------------------------------
+
+def multi_split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.multi_split_summary(read_table(spark, base_dir, "gene_pairs"),
+                                           read_table(spark, base_dir, "submission_rows"))
+
+
+def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.leaderboard(*_solution_and_submissions(spark, base_dir), usage="Private")
+
+
+def experiment_log(spark: SparkSession, base_dir: str, version: str = "v1", notes: str = "stored submissions") -> DataFrame:
+    return experiments.experiment_log(None, score_submission(spark, base_dir), version, notes)
