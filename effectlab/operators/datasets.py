@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from effectlab.functions.columns import norm_key, seeded_hash, strip_ws
 from effectlab.functions.ranking import bucketed_row_number
+from effectlab.session import materialize
 
 # Significance and fold-change thresholds of the benchmark's labels.
 FDR_THRESHOLD = 0.05
@@ -166,10 +167,10 @@ def build_benchmark_pairs(raw: DataFrame, seed=42, min_movers: int = 9, k: int =
 
     Columns: id, pert, gene, label, split, kind ('positive' or 'negative').
     """
-    pairs = build_labelled_pairs(raw)
+    pairs = materialize(build_labelled_pairs(raw))
     eligible = eligible_perts(pairs, min_movers)
     split = disjoint_split(pairs.join(eligible.select("pert"), "pert", "left_semi"), seed)
-    with_stats = split.join(pairs.select("id", "fdr", "log2fc"), "id")
+    with_stats = materialize(split.join(pairs.select("id", "fdr", "log2fc"), "id"))
     movers = with_stats.filter(F.col("label").isin("up", "down"))
     w = Window.partitionBy("pert").orderBy(F.col("fdr").asc(), F.col("gene").asc())
     positives = movers.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")

@@ -66,10 +66,12 @@ def seeded_shuffle(gene_pairs: DataFrame, seed=42) -> DataFrame:
 def cap_rows(gene_pairs: DataFrame, n: int = 500) -> DataFrame:
     """The first ``n`` rows of each usage by id, then label (null first).
 
-    The literal limit lets Spark keep only n rows per usage in each map task before the shuffle.
+    Rows equal in id and label are ordered by pert and gene. The literal limit lets Spark keep only
+    n rows per usage in each map task before the shuffle.
     """
     rows = gene_pairs.select("id", "pert", "gene", "label", "usage").distinct()
-    w = Window.partitionBy("usage").orderBy(F.col("id").asc(), F.col("label").asc_nulls_first())
+    w = Window.partitionBy("usage").orderBy(F.col("id").asc(), F.col("label").asc_nulls_first(),
+                                            F.col("pert").asc_nulls_first(), F.col("gene").asc_nulls_first())
     return (rows.withColumn("position", F.row_number().over(w).cast("bigint"))
             .filter(F.col("position") <= n)
             .select("usage", "position", "id", "pert", "gene", "label"))

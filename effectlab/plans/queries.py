@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from effectlab.operators import (agents, datasets, evidence, experiments, inference, metrics, prompts, responses,
                                  sampling, submissions)
 from effectlab.operators import pairs as pairs_ops
+from effectlab.session import materialize
 from effectlab.sources.tables import read_table
 
 
@@ -96,7 +97,7 @@ def disjoint_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs = build_labelled_pairs(spark, base_dir)
+    pairs = materialize(build_labelled_pairs(spark, base_dir))
     positives = datasets.top_effects(pairs, datasets.eligible_perts(pairs))
     return datasets.sample_negatives(pairs, positives, seed=42)
 

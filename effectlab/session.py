@@ -43,3 +43,13 @@ def work_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used at stage boundaries of long jobs: it cuts the plan (so later steps plan quickly) and lets a
+    lost executor's work be re-read instead of recomputed from the raw tables.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
