@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectlab.functions.answers import with_tagged_answer
 from effectlab.functions.columns import LABELS, norm_label, parse_count, seeded_hash
 from effectlab.functions.ranking import bucketed_row_number
 from effectlab.operators import metrics, prompts, responses
@@ -117,10 +118,11 @@ def evaluate_prompts(gene_pairs: DataFrame, templates: DataFrame, model_factory:
     answers = answers.checkpoint(eager=True)
     latest = responses.latest_responses(answers)
     flat = responses.parse_completions(latest.withColumn("_text", F.when(F.col("ok"), F.col("completion"))), "_text")
-    tagged = responses.tagged_answer_columns(F.col("reasoning"), F.col("content"))
-    preds = flat.select("run_id", "id", tagged["prediction_up"].alias("prediction_up"),
-                        tagged["prediction_down"].alias("prediction_down"),
-                        (F.col("ok") & F.coalesce("parse_ok", F.lit(False)) & tagged["label"].isNotNull()).alias("_parsed"))
+    flat = with_tagged_answer(flat.drop("_lp"), "reasoning", "content", prefix="_t_")
+    preds = flat.select("run_id", "id", F.col("_t_prediction_up").alias("prediction_up"),
+                        F.col("_t_prediction_down").alias("prediction_down"),
+                        (F.col("ok") & F.coalesce("parse_ok", F.lit(False)) & F.col("_t_label").isNotNull())
+                        .alias("_parsed"))
     preds = preds.join(requests.select("run_id", "template_id").distinct(), "run_id")
     labelled = (splits.select("id", "split_seed", norm_label("label").alias("label"))
                 .filter(F.col("label").isin(*LABELS)))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.functions.answers import TAG_PATTERN, classify_text, first_tag_letter
-from effectlab.functions.columns import is_blank, label_probs, letter_label, strip_ws
+from effectlab.functions.answers import TAG_PATTERN, with_tagged_answer, with_text_label
+from effectlab.functions.columns import is_blank, label_probs, strip_ws
 from effectlab.functions.json import as_double, as_text, field, is_number, is_object, parse_variant, parse_whole_object
 
 # Chat-completion layout; content is read as text because it is either a string or a list of parts.
@@ -125,26 +125,17 @@ def split_reasoning(flat: DataFrame) -> DataFrame:
 
 def classify_responses(flat: DataFrame, text_col: str = "content") -> DataFrame:
     """Label free text by answer cues; probabilities up (1, 0), down (0, 1), none (0, 0), else 0.333."""
-    label = classify_text(F.col(text_col))
-    up, down = label_probs(label)
-    return flat.select("response_id", label.alias("label"), up.alias("prediction_up"),
-                       down.alias("prediction_down"))
+    labelled = with_text_label(flat, text_col, "label")
+    up, down = label_probs(F.col("label"))
+    return labelled.select("response_id", "label", up.alias("prediction_up"), down.alias("prediction_down"))
 
 
-def tagged_answer_columns(reasoning: Column, content: Column) -> dict[str, Column]:
-    """Letter, label, source and probabilities from the first answer tag, else the content's cues."""
-    searched = F.concat(F.coalesce(reasoning, F.lit("")), F.lit("\n"), F.coalesce(content, F.lit("")))
-    letter = first_tag_letter(searched)
-    label = F.when(letter.isNotNull(), letter_label(letter)).otherwise(classify_text(content))
-    up, down = label_probs(label)
-    return {"letter": letter, "label": label,
-            "source": F.when(letter.isNotNull(), "tag").otherwise("text"),
-            "prediction_up": up, "prediction_down": down}
+TAGGED_COLUMNS = ("letter", "label", "source", "prediction_up", "prediction_down")
 
 
 def extract_tagged_answers(flat: DataFrame) -> DataFrame:
-    cols = tagged_answer_columns(F.col("reasoning"), F.col("content"))
-    return flat.select("response_id", *[v.alias(k) for k, v in cols.items()])
+    """Label by the first answer tag in reasoning then content; untagged rows by the content's cues."""
+    return with_tagged_answer(flat, "reasoning", "content").select("response_id", *TAGGED_COLUMNS)
 
 
 # ---- JSON answers ------------------------------------------------------------------------------
@@ -305,10 +296,12 @@ def logprob_predictions(parsed: DataFrame, mode: str = "strict") -> DataFrame:
     if mode not in ("strict", "loose"):
         raise ValueError("mode must be 'strict' or 'loose'")
     idx = _answer_token_index(F.col("_lp"))
-    alts = F.coalesce(F.get(F.col("_lp"), idx)["top_logprobs"],
-                      F.array().cast("array<struct<token:string,logprob:double>>"))
-    staged = parsed.select("response_id", "reasoning", "content",
-                           *[_letter_value(F.when(idx.isNotNull(), alts), L, mode).alias(f"_{L}") for L in "ABC"])
+    staged = parsed.withColumn("_idx", idx).select(
+        "response_id", "reasoning", "content",
+        *[_letter_value(F.when(F.col("_idx").isNotNull(), F.coalesce(F.get(F.col("_lp"), F.col("_idx"))["top_logprobs"],
+                                                                        F.array().cast("array<struct<token:string,logprob:double>>"))),
+                        L, mode).alias(f"_{L}") for L in "ABC"])
+    staged = with_tagged_answer(staged, "reasoning", "content", prefix="_fb_")
     a, b, c = F.col("_A"), F.col("_B"), F.col("_C")
     found = a.isNotNull() | b.isNotNull() | c.isNotNull()
     floor = F.least(a, b, c) - 20.0
@@ -316,8 +309,7 @@ def logprob_predictions(parsed: DataFrame, mode: str = "strict") -> DataFrame:
     top = F.greatest(fa, fb, fc)
     ea, eb, ec = F.exp(fa - top), F.exp(fb - top), F.exp(fc - top)
     total = ea + eb + ec
-    tagged = tagged_answer_columns(F.col("reasoning"), F.col("content"))
-    fb_up, fb_down = tagged["prediction_up"], tagged["prediction_down"]
+    fb_up, fb_down = F.col("_fb_prediction_up"), F.col("_fb_prediction_down")
     return staged.select(
         "response_id",
         F.when(found, ea / total).otherwise(fb_up).alias("prediction_up"),
@@ -330,11 +322,11 @@ def run_health(model_responses: DataFrame) -> DataFrame:
     """Per run: failed and successful calls, unreadable, untagged and unlabelled responses, coverage."""
     rows = responses_once(model_responses)
     parsed = parse_completions(rows.withColumn("_text", F.when(F.col("call_ok"), F.col("completion"))), "_text")
-    tagged = tagged_answer_columns(F.col("reasoning"), F.col("content"))
+    parsed = with_tagged_answer(parsed.drop("_lp"), "reasoning", "content", prefix="_t_")
     ok = F.col("call_ok")
     readable = ok & F.col("parse_ok")
     per_row = parsed.select("run_id", "id", "seed", ok.alias("_ok"), readable.alias("_rd"),
-                            tagged["source"].alias("_src"), tagged["label"].alias("_lab"), "has_logprobs")
+                            F.col("_t_source").alias("_src"), F.col("_t_label").alias("_lab"), "has_logprobs")
     per_req = per_row.groupBy("run_id", "id", "seed").agg(F.max("_ok").alias("_any_ok"))
     req_stats = per_req.groupBy("run_id").agg(F.count("*").alias("requests"),
                                               F.count_if(~F.col("_any_ok")).alias("requests_without_success"))
