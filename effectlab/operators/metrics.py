@@ -90,31 +90,35 @@ def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
           target: str = "target", score: str = "score") -> DataFrame:
     """Exact AUROC per group, ties counting one half (the Mann-Whitney statistic).
 
-    Rows are reduced to positive and negative counts per distinct score. The negatives below each
-    score are a running sum inside ordered score buckets plus the totals of the earlier buckets, so
-    no window ever holds a whole group. Rows with a null score are left out.
-    Result: group columns, positives, negatives, auroc (null when a class is empty).
+    Rows are reduced to positive and negative counts per distinct score, and scores are cut into
+    ordered buckets. Inside each (group, bucket) a running sum gives the negatives below each score;
+    the bucket's partial sums then go to a table with one row per (group, bucket), where the negatives
+    of earlier buckets are added. No window ever holds a whole group, and the input is read once.
+    Rows with a null score are left out. Result: group columns, positives, negatives, auroc (null when
+    a class is empty).
     """
     g = list(group_cols)
+    dec = "decimal(38,0)"
     per_score = (tasks.filter(F.col(score).isNotNull())
                  .groupBy(*g, F.col(score).alias("_s"))
                  .agg(F.count_if(F.col(target)).alias("_p"), F.count_if(~F.col(target)).alias("_n"))
                  .withColumn("_b", _score_bucket(F.col("_s"))))
-    bucket_totals = per_score.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
-    offsets = bucket_totals.withColumn(
-        "_off", F.coalesce(F.sum("_bn").over(
-            Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     inside = Window.partitionBy(*g, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (per_score.join(offsets.select(*g, "_b", "_off"), g + ["_b"])
-              .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_n").over(inside), F.lit(0))))
-    dec = "decimal(38,0)"
-    wins2 = (F.col("_p").cast(dec) * (F.col("_below").cast(dec) * 2 + F.col("_n").cast(dec)))
-    out = ranked.groupBy(*g).agg(F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"),
-                                 F.sum(wins2).alias("_w2"))
+    ranked = per_score.withColumn("_below", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    # twice the wins inside the bucket: each positive beats the lower negatives and ties the equal ones
+    wins2 = F.col("_p").cast(dec) * (F.col("_below").cast(dec) * 2 + F.col("_n").cast(dec))
+    buckets = ranked.groupBy(*g, "_b").agg(F.sum(wins2).alias("_w2"), F.sum("_p").alias("_bp"),
+                                           F.sum("_n").alias("_bn"))
+    earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    with_offset = buckets.withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)))
+    total2 = F.col("_w2") + F.col("_bp").cast(dec) * F.col("_off").cast(dec) * 2
+    out = with_offset.groupBy(*g).agg(F.sum("_bp").alias("positives"), F.sum("_bn").alias("negatives"),
+                                      F.sum(total2).alias("_t2"))
     pairs2 = F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0
-    return out.select(*g, "positives", "negatives",
+    return out.select(*g, F.col("positives").cast("bigint").alias("positives"),
+                      F.col("negatives").cast("bigint").alias("negatives"),
                       F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                             F.col("_w2").cast("double") / pairs2).alias("auroc"))
+                             F.col("_t2").cast("double") / pairs2).alias("auroc"))
 
 
 def _matched_ids(solution: DataFrame) -> DataFrame:
