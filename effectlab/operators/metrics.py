@@ -66,8 +66,11 @@ def align_predictions(solution: DataFrame, submissions: DataFrame) -> DataFrame:
                     F.col("row_id").isNotNull().alias("matched")))
 
 
-def binary_tasks(aligned: DataFrame) -> DataFrame:
-    """DE rows for every matched, validly labelled row; DIR rows for its movers."""
+def binary_tasks(aligned: DataFrame, keep=()) -> DataFrame:
+    """DE rows for every matched, validly labelled row; DIR rows for its movers.
+
+    ``keep`` names extra columns of ``aligned`` to carry along (for example a seed).
+    """
     up, down = F.col("prediction_up"), F.col("prediction_down")
     total = up + down
     de = F.struct(F.lit("de").alias("task"), (F.col("label") != "none").alias("target"),
@@ -76,7 +79,7 @@ def binary_tasks(aligned: DataFrame) -> DataFrame:
                     (up / F.when(total == 0, F.lit(1.0)).otherwise(total)).alias("score"))
     tasks = F.when(F.col("label") == "none", F.array(de)).otherwise(F.array(de, dir_))
     return (aligned.filter(F.col("matched") & F.col("label").isin(*LABELS))
-            .select("run_id", "usage", "id", F.inline(tasks)))
+            .select("run_id", *keep, "usage", "id", F.inline(tasks)))
 
 
 def _score_bucket(score: Column) -> Column:
@@ -306,3 +309,28 @@ def direction_accuracy(aligned: DataFrame) -> DataFrame:
         F.count("*").alias("movers"),
         (F.count_if(pred == F.col("label")) / F.count("*")).alias("accuracy"),
         (F.count_if(F.col("label") == "up") / F.count("*")).alias("always_up"))
+
+
+def seed_scores(solution: DataFrame, submissions: DataFrame) -> DataFrame:
+    """DE AUROC, DIR AUROC and their mean for every seed of track A files, per part.
+
+    Each seed's own prediction pair (from the per-seed column of the file) is scored on the matched
+    solution rows, so the spread between seeds shows how much the seed ensemble smooths. Rows without
+    a seed entry are left out of that seed. Columns: run_id, seed, usage, rows, de_auroc, dir_auroc,
+    score (null when a task holds one class).
+    """
+    per_seed = (submission_rows_once(submissions).filter(F.col("track") == "A")
+                .select("run_id", "id", F.explode("seed_predictions").alias("_sp"))
+                .select("run_id", "id", F.col("_sp.seed").alias("seed"),
+                        F.col("_sp.prediction_up").alias("prediction_up"),
+                        F.col("_sp.prediction_down").alias("prediction_down")))
+    aligned = solution.join(per_seed, "id").withColumn("matched", F.lit(True))
+    tasks = binary_tasks(aligned, keep=("seed",))
+    scores = auroc(tasks, group_cols=("run_id", "seed", "usage", "task"))
+    rows = aligned.filter(F.col("label").isin(*LABELS)).groupBy("run_id", "seed", "usage").agg(F.count("*").alias("rows"))
+    wide = scores.groupBy("run_id", "seed", "usage").agg(
+        F.max(F.when(F.col("task") == "de", F.col("auroc"))).alias("de_auroc"),
+        F.max(F.when(F.col("task") == "dir", F.col("auroc"))).alias("dir_auroc"))
+    return rows.join(wide, ["run_id", "seed", "usage"], "left").select(
+        "run_id", "seed", "usage", "rows", "de_auroc", "dir_auroc",
+        ((F.col("de_auroc") + F.col("dir_auroc")) / 2).alias("score"))

@@ -364,3 +364,23 @@ def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def experiment_log(spark: SparkSession, base_dir: str, version: str = "v1", notes: str = "stored submissions") -> DataFrame:
     return experiments.experiment_log(None, score_submission(spark, base_dir), version, notes)
+
+
+# ---- further reports ----------------------------------------------------------------------------
+
+def rejected_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompts.rejected_templates(read_table(spark, base_dir, "prompt_templates"))
+
+
+def quarantined_screen_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, bad = datasets.ingest_screen_effects(read_table(spark, base_dir, "screen_effects"))
+    return bad
+
+
+def quarantined_gene_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, bad = pairs_ops.ingest_gene_pairs(read_table(spark, base_dir, "gene_pairs"))
+    return bad
+
+
+def seed_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.seed_scores(*_solution_and_submissions(spark, base_dir))
