@@ -28,6 +28,12 @@ def bucketed_row_number(df: DataFrame, partition_cols, hash_col: str, tie_cols=(
     offsets = sizes.withColumn("_bo", F.coalesce(
         F.sum("_bs").over(w_off.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     inner = Window.partitionBy(*parts, "_hb").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
-    joined = with_bucket.join(offsets.select(*parts, "_hb", "_bo"), parts + ["_hb"])
+    # null-safe on the partition columns: a null group is a group of its own
+    renamed = offsets.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(parts)],
+                             F.col("_hb").alias("_kb"), "_bo")
+    cond = with_bucket["_hb"] == renamed["_kb"]
+    for i, c in enumerate(parts):
+        cond = cond & with_bucket[c].eqNullSafe(renamed[f"_k{i}"])
+    joined = with_bucket.join(renamed, cond).drop(*[f"_k{i}" for i in range(len(parts))], "_kb")
     return (joined.withColumn(out, (F.row_number().over(inner) + F.col("_bo")).cast("bigint"))
             .drop("_hb", "_bo"))

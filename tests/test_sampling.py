@@ -90,3 +90,10 @@ def test_blocked_split_shares_no_key(spark):
     assert ev.select("pert").distinct().count() == 3 and ev.select("gene").distinct().count() == 6
     assert ev.count() == 18 and dev.count() == 9 * 14
     assert sorted(split.collect()) == sorted(sampling.blocked_split(rows.repartition(4), seed=5).collect())
+
+
+def test_null_label_is_its_own_stratum(spark):
+    strata = _strata(spark, {"up": 30, "none": 60}).unionByName(spark.createDataFrame(
+        [(f"N_{i}", "N", str(i), None) for i in range(10)], "id string, pert string, gene string, label string"))
+    got = {r["label"]: r["count"] for r in sampling.stratified_sample(strata, 50, seed=1).groupBy("label").count().collect()}
+    assert got == {"up": 15, "none": 30, None: 5}
