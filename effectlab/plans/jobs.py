@@ -1,7 +1,7 @@
 """Whole jobs: chains of operators that read raw tables, write their outputs and report.
 
 Outputs go to folders the caller names; nothing existing is deleted. Re-running a job adds a new
-version of a merged table or fails on an existing file output, so a repeated run is never silently
+snapshot of a merged table or fails on an existing file output, so a repeated run is never silently
 mixed with an old one.
 """
 
@@ -119,13 +119,16 @@ def track_c_submission_job(questions: DataFrame, model_responses: DataFrame, run
     return sub
 
 
+SEED_PREDICTIONS_TYPE = "array<struct<seed:int,prediction_up:double,prediction_down:double,reasoning_trace:string>>"
+
+
 def _as_submission_rows(sub: DataFrame, run_id: str, track: str, with_seeds: bool = False) -> DataFrame:
     """A track file in the layout of the submitted-rows table, for validation and budgets."""
     cols = set(sub.columns)
     seeds = F.array(*[F.struct(F.lit(s).alias("seed"), F.col(f"prediction_up_seed{s}").alias("prediction_up"),
                                F.col(f"prediction_down_seed{s}").alias("prediction_down"),
                                F.col(f"reasoning_trace_seed{s}").alias("reasoning_trace"))
-                      for s in inference.DEFAULT_SEEDS]) if with_seeds else F.lit(None)
+                      for s in inference.DEFAULT_SEEDS]) if with_seeds else F.lit(None).cast(SEED_PREDICTIONS_TYPE)
 
     def text(c: str):
         return F.col(c).cast("string") if c in cols else F.lit(None).cast("string")

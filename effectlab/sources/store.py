@@ -2,7 +2,7 @@
 
 * An append-only table is a folder that only ever receives new files (``append_rows``); readers
   de-duplicate by key.
-* A versioned table is a folder of ``version=...`` sub-folders; each write adds a complete new
+* A versioned table is a folder of ``table_snapshot=...`` sub-folders; each write adds a complete new
   version and readers take the newest one. Replacing a table is therefore adding a version, so a
   failed or repeated write never destroys the previous state.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-VERSION_COL = "version"
+VERSION_COL = "table_snapshot"
 
 
 def append_rows(df: DataFrame, path: str) -> None:
