@@ -147,14 +147,17 @@ def sample_negatives(pairs: DataFrame, positives: DataFrame, seed=42, max_abs_lo
     cand = (pairs.filter((F.col("label") == "none") & (F.abs(F.col("log2fc")) < max_abs_log2fc))
             .join(positives.select("pert", *extra).distinct(), ["pert"] + extra, "left_semi")
             .withColumn("_h", seeded_hash(seed, F.col("id"))))
+    # A gene's candidates are one per pert and a pert's one per gene, so these windows are bounded by
+    # the pert and gene vocabularies, however many measurements the tables hold.
     gene_need = positives.groupBy("gene", *extra).agg(F.count("*").alias("_need"))
-    by_gene = bucketed_row_number(cand.join(gene_need, ["gene"] + extra), ["gene"] + extra, "_h", ["id"])
+    w_gene = Window.partitionBy("gene", *extra).orderBy("_h", "id")
+    by_gene = cand.join(gene_need, ["gene"] + extra).withColumn("_rank", F.row_number().over(w_gene))
     first = by_gene.filter(F.col("_rank") <= F.col("_need")).drop("_rank", "_need")
     have = (positives.select("pert", *extra, F.lit(1).alias("_one"))
             .unionByName(first.select("pert", *extra, F.lit(1).alias("_one")))
             .groupBy("pert", *extra).agg(F.count("*").alias("_have")))
     rest = cand.join(first.select("id"), "id", "left_anti").join(have, ["pert"] + extra)
-    by_pert = bucketed_row_number(rest, ["pert"] + extra, "_h", ["id"])
+    by_pert = rest.withColumn("_rank", F.row_number().over(Window.partitionBy("pert", *extra).orderBy("_h", "id")))
     second = by_pert.filter(F.col("_rank") <= F.lit(rows_per_pert) - F.col("_have"))
     cols = ["id", "pert", "gene", "label", "fdr", "log2fc"] + extra
     return (first.select(*cols, F.lit("gene").alias("step"))
