@@ -116,12 +116,12 @@ def _pool_of_keys(pairs: DataFrame, key: str, seed, val_frac: float, test_frac:
     """Assign each distinct key to val, test or train by its seeded-hash rank."""
     keys = pairs.select(key).distinct().withColumn("_h", seeded_hash(seed, F.col(key)))
     ranked = bucketed_row_number(keys, [], "_h", [key])
-    total = keys.agg(F.count("*").alias("_n"))
-    n_val = F.floor(F.col("_n") * val_frac)
-    n_test = F.floor(F.col("_n") * test_frac)
+    total = keys.agg(F.count("*")).scalar()
+    n_val = F.floor(total * val_frac)
+    n_test = F.floor(total * test_frac)
     pool = (F.when(F.col("_rank") <= n_val, "val").when(F.col("_rank") <= n_val + n_test, "test")
             .otherwise("train"))
-    return ranked.crossJoin(total).select(key, pool.alias(f"_{key}_pool"))
+    return ranked.select(key, pool.alias(f"_{key}_pool"))
 
 
 def disjoint_split(pairs: DataFrame, seed=42, pert_fracs=(0.1, 0.1), gene_fracs=(0.2, 0.2)) -> DataFrame:

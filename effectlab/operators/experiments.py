@@ -25,9 +25,8 @@ def _held_out_per_seed(keys: DataFrame, key: str, seeds, frac: float) -> DataFra
            .withColumn("split_seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds]))))
     per = per.withColumn("_h", seeded_hash(F.col("split_seed"), F.col(key)))
     ranked = bucketed_row_number(per, ["split_seed"], "_h", [key])
-    n = keys.select(key).distinct().agg(F.count("*").alias("_n"))
-    return (ranked.crossJoin(n).filter(F.col("_rank") <= F.floor(F.col("_n") * frac))
-            .select("split_seed", key))
+    n = keys.select(key).distinct().agg(F.count("*")).scalar()
+    return ranked.filter(F.col("_rank") <= F.floor(n * frac)).select("split_seed", key)
 
 
 def multi_split_summary(gene_pairs: DataFrame, submissions: DataFrame, split_seeds=(0, 1, 2),

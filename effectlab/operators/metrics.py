@@ -46,21 +46,20 @@ def build_predictions(submission_rows: DataFrame) -> DataFrame:
         "row_id", "run_id", "id", "prediction_up", "prediction_down")
 
 
-def _runs_table(submissions: DataFrame) -> DataFrame:
-    """One row holding every run id (the table is as small as the number of runs)."""
-    return submissions.agg(F.array_sort(F.collect_set("run_id")).alias("_runs"))
+def _all_runs(submissions: DataFrame) -> Column:
+    """Every run id, as a scalar subquery (its size is the number of runs, not of rows)."""
+    return submissions.agg(F.array_sort(F.collect_set("run_id"))).scalar()
 
 
 def align_predictions(solution: DataFrame, submissions: DataFrame) -> DataFrame:
     """Every solution row of every run, with that run's rows for the id (null when unmatched).
 
-    The run list is one small row broadcast to the solution; the per-(run, id) join is a plain
-    equi-join, so one large run spreads over all partitions by id.
+    The run list is a scalar subquery exploded next to each solution row; the per-(run, id) join is a
+    plain equi-join, so one large run spreads over all partitions by id.
     """
     subs = submission_rows_once(submissions).select(
         "run_id", "id", "row_id", "prediction_up", "prediction_down")
-    grid = (solution.join(F.broadcast(_runs_table(subs)), how="cross")
-            .select(F.explode("_runs").alias("run_id"), "id", "label", "usage"))
+    grid = solution.select(F.explode(_all_runs(subs)).alias("run_id"), "id", "label", "usage")
     return (grid.join(subs, ["run_id", "id"], "left")
             .select("run_id", "id", "label", "usage", "row_id", "prediction_up", "prediction_down",
                     F.col("row_id").isNotNull().alias("matched")))
@@ -201,15 +200,14 @@ def validate_submission(solution: DataFrame, submissions: DataFrame, strict: boo
         F.count_if(F.col("_in_sol") & (up.isNull() | down.isNull())).alias("null_prediction"),
         F.count_if(F.col("_in_sol") & (_nonfinite(up) | _nonfinite(down))).alias("nonfinite_prediction"),
         F.count_if((F.col("track") == "A") & ~seed_ok).alias("missing_seed"))
-    n_sol_ids = solution.agg(F.count_distinct("id").alias("_sol_ids"))
-    n_invalid = solution.agg(F.count_if(~F.coalesce(F.col("label").isin(*LABELS), F.lit(False)))
-                             .alias("invalid_label"))
+    n_sol_ids = solution.agg(F.count_distinct("id")).scalar()
+    n_invalid = solution.agg(F.count_if(~F.coalesce(F.col("label").isin(*LABELS), F.lit(False)))).scalar()
     tasks = binary_tasks(align_predictions(solution, submissions))
     classes = (tasks.groupBy("run_id").agg(
         F.count_distinct(F.when(F.col("task") == "de", F.col("target"))).alias("_de"),
         F.count_distinct(F.when(F.col("task") == "dir", F.col("target"))).alias("_dir")))
     wide = (runs.join(per_run, "run_id", "left").join(classes, "run_id", "left")
-            .crossJoin(n_sol_ids).crossJoin(n_invalid))
+            .withColumn("_sol_ids", n_sol_ids).withColumn("invalid_label", n_invalid))
     zero = F.lit(0).cast("bigint")
     counts = {
         "missing_id": F.col("_sol_ids") - F.coalesce("_matched_ids", zero),

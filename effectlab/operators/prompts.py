@@ -8,7 +8,7 @@ Templates come in three dialects:
 * ``fixed``  -- the body followed by the pair.
 
 Rendering is literal string replacement in the JVM; the template table is small and reaches every
-question as one broadcast row.
+question as one scalar subquery.
 """
 
 from __future__ import annotations
@@ -87,9 +87,8 @@ def rejected_templates(templates: DataFrame) -> DataFrame:
 
 
 def _with_templates(questions: DataFrame, templates: DataFrame) -> DataFrame:
-    packed = templates.agg(F.collect_list(F.struct("template_id", "dialect", "body")).alias("_t"))
-    return (questions.join(F.broadcast(packed), how="cross")
-            .select(*questions.columns, F.explode("_t").alias("_tpl")))
+    packed = templates.agg(F.collect_list(F.struct("template_id", "dialect", "body"))).scalar()
+    return questions.select(*questions.columns, F.explode(packed).alias("_tpl"))
 
 
 def render_prompts(questions: DataFrame, templates: DataFrame, cell_desc: str = "") -> DataFrame:
@@ -123,8 +122,8 @@ def render_fewshot_prompts(questions: DataFrame, fewshot: DataFrame, seeds) -> D
                  .join(blocks, "seed", "left")
                  .select("seed", F.coalesce("block", F.lit("")).alias("block"),
                          F.coalesce("n_examples", F.lit(0)).alias("n_examples")))
-    packed = seed_rows.agg(F.collect_list(F.struct("seed", "block", "n_examples")).alias("_s"))
-    grid = questions.join(F.broadcast(packed), how="cross").select("id", "pert", "gene", F.explode("_s").alias("_b"))
+    packed = seed_rows.agg(F.collect_list(F.struct("seed", "block", "n_examples"))).scalar()
+    grid = questions.select("id", "pert", "gene", F.explode(packed).alias("_b"))
     question = _fill(QUESTION_TEXT, pert=F.col("pert"), gene=F.col("gene"))
     prompt = F.concat(F.lit(FEWSHOT_HEADER + "\n\n"), F.col("_b.block"), F.lit("\n\n"), question)
     return grid.select(F.col("_b.seed").alias("seed"), "id", prompt.alias("prompt"),

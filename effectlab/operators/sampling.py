@@ -94,8 +94,8 @@ def sample_fewshot(gene_pairs: DataFrame, seeds=DEFAULT_SEEDS, k: int = 2) -> Da
 def _held_keys(rows: DataFrame, key: str, seed, frac: float) -> DataFrame:
     keys = rows.select(key).distinct().withColumn("_h", seeded_hash(seed, F.col(key)))
     ranked = bucketed_row_number(keys, [], "_h", [key])
-    n_keys = keys.agg(F.count("*").alias("_n"))
-    return (ranked.crossJoin(n_keys).filter(F.col("_rank") <= F.floor(F.col("_n") * frac))
+    n_keys = keys.agg(F.count("*")).scalar()
+    return (ranked.filter(F.col("_rank") <= F.floor(n_keys * frac))
             .select(key, F.lit(True).alias(f"_{key}_held")))
 
 

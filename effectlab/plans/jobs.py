@@ -29,10 +29,10 @@ def ingest_screen_effects_job(spark: SparkSession, raw: DataFrame, out_dir: str)
                           ["measured_at", "loaded_at", "effect_id"])
     write_version(bad, f"{out_dir}/quarantine")
     counts = raw.agg(F.count("*").alias("rows_read"), F.count_distinct("effect_id").alias("_distinct"))
-    n_bad = read_current(spark, f"{out_dir}/quarantine").agg(F.count("*").alias("quarantined"))
-    n_kept = merged.agg(F.count("*").alias("kept"))
-    return (counts.crossJoin(n_bad).crossJoin(n_kept)
-            .select("rows_read", (F.col("rows_read") - F.col("_distinct")).alias("repeated"), "quarantined", "kept"))
+    n_bad = read_current(spark, f"{out_dir}/quarantine").agg(F.count("*")).scalar()
+    n_kept = merged.agg(F.count("*")).scalar()
+    return counts.select("rows_read", (F.col("rows_read") - F.col("_distinct")).alias("repeated"),
+                         n_bad.alias("quarantined"), n_kept.alias("kept"))
 
 
 def ingest_gene_pairs_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
