@@ -31,14 +31,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "effec
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a local run) a
-    fresh folder is made and registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset in a local session a fresh
+    folder is made and registered as the checkpoint folder; on a cluster an unset folder is an error,
+    because a machine-local folder is not visible to the executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="effectlab-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
