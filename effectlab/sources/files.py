@@ -50,3 +50,18 @@ def read_prompt_overrides(spark: SparkSession, path: str) -> DataFrame:
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line, e.g. ``{"messages": [...]}`` chat records."""
     df.write.mode("errorifexists").json(path)
+
+
+def read_response_logs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Saved result caches: JSON files that map a request key to its stored result.
+
+    Each file is read whole (one file per task) and exploded into (file, key, result) rows, the
+    result kept as JSON text. Files that are not a JSON object go to the second table (file, text) so
+    a run can inspect or re-request them.
+    """
+    raw = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"),
+                                                       F.col("value").alias("text"))
+    parsed = raw.withColumn("_m", F.from_json("text", "map<string,string>"))
+    entries = parsed.filter(F.col("_m").isNotNull()).select("file", F.explode("_m").alias("key", "result"))
+    unreadable = parsed.filter(F.col("_m").isNull()).select("file", "text")
+    return entries, unreadable

@@ -90,3 +90,13 @@ def test_csv_and_jsonl_readers(spark, scratch):
                                              '{"id": 7, "prompt": "x"}\n')
     over = {r["id"]: r["prompt"] for r in files.read_prompt_overrides(spark, f"{scratch}/over.jsonl").collect()}
     assert over == {"Q": "second", "7": "x"}
+
+
+def test_response_caches_and_unreadable_files(spark, scratch):
+    Path(f"{scratch}/cache").mkdir()
+    Path(f"{scratch}/cache/a.json").write_text(json.dumps({"Q1": {"up": 0.2, "down": 0.1}, "Q2": {"up": 1}}))
+    Path(f"{scratch}/cache/b.json").write_text('{"Q3": {"up": 0.5')
+    entries, bad = files.read_response_logs(spark, f"{scratch}/cache")
+    got = {r["key"]: json.loads(r["result"]) for r in entries.collect()}
+    assert got == {"Q1": {"up": 0.2, "down": 0.1}, "Q2": {"up": 1}}
+    assert [Path(r["file"]).name for r in bad.collect()] == ["b.json"]
