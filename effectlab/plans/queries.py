@@ -1,5 +1,7 @@
 """Named queries: each reads the raw tables under ``base_dir`` and returns one DataFrame.
 
+Queries about one run take its id; left unset, they use the first run id of the table in byte order.
+
 These are the entry points a scheduler or notebook calls; each is a thin composition of the
 operators, with the defaults of the benchmark.
 """
@@ -263,8 +265,15 @@ def expand_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.expand_seeds(_questions(spark, base_dir))
 
 
-def pending_requests(spark: SparkSession, base_dir: str, run_id: str = "r000-tag") -> DataFrame:
-    return inference.pending_requests(expand_seeds(spark, base_dir), _responses(spark, base_dir), run_id)
+def _first_run(df: DataFrame):
+    """The first run id of a table in byte order, as a scalar subquery (the default run of a query)."""
+    return df.agg(F.min("run_id")).scalar()
+
+
+def pending_requests(spark: SparkSession, base_dir: str, run_id=None) -> DataFrame:
+    log = _responses(spark, base_dir)
+    return inference.pending_requests(expand_seeds(spark, base_dir), log,
+                                      _first_run(log) if run_id is None else run_id)
 
 
 # ---- agents and evidence ----------------------------------------------------------------------
@@ -325,29 +334,32 @@ def pivot_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return submissions.pivot_seeds(_responses(spark, base_dir))
 
 
-def track_a_submission(spark: SparkSession, base_dir: str, run_id: str = "r000-tag",
-                       model_name: str = "prompt-only") -> DataFrame:
-    return submissions.track_a_submission(_questions(spark, base_dir), _responses(spark, base_dir), run_id, model_name)
+def track_a_submission(spark: SparkSession, base_dir: str, run_id=None, model_name: str = "prompt-only") -> DataFrame:
+    log = _responses(spark, base_dir)
+    return submissions.track_a_submission(_questions(spark, base_dir), log,
+                                          _first_run(log) if run_id is None else run_id, model_name)
 
 
-def track_b_submission(spark: SparkSession, base_dir: str, run_id: str = "r000-agent",
-                       model_name: str = "tool-agent") -> DataFrame:
+def track_b_submission(spark: SparkSession, base_dir: str, run_id=None, model_name: str = "tool-agent") -> DataFrame:
     questions = _questions(spark, base_dir)
     tokens = submissions.prompt_tokens_for(questions, read_table(spark, base_dir, "prompt_overrides"),
                                            read_table(spark, base_dir, "prompt_templates"), budget=16384)
-    return submissions.track_b_submission(questions, _traces(spark, base_dir), tokens, run_id, model_name, n_tools=7)
+    traces = _traces(spark, base_dir)
+    return submissions.track_b_submission(questions, traces, tokens, _first_run(traces) if run_id is None else run_id,
+                                          model_name, n_tools=7)
 
 
-def track_c_submission(spark: SparkSession, base_dir: str, run_id: str = "r000-think",
-                       model_name: str = "tuned-small") -> DataFrame:
-    return submissions.track_c_submission(_questions(spark, base_dir), _responses(spark, base_dir), run_id,
+def track_c_submission(spark: SparkSession, base_dir: str, run_id=None, model_name: str = "tuned-small") -> DataFrame:
+    log = _responses(spark, base_dir)
+    return submissions.track_c_submission(_questions(spark, base_dir), log, _first_run(log) if run_id is None else run_id,
                                           model_name, seed=42)
 
 
-def fill_submission_template(spark: SparkSession, base_dir: str, template_run: str = "u000-A0",
-                             run_id: str = "r000-tag") -> DataFrame:
-    subs = read_table(spark, base_dir, "submission_rows").filter(F.col("run_id") == template_run)
-    new = submissions.ensemble_seeds(_responses(spark, base_dir).filter(F.col("run_id") == run_id))
+def fill_submission_template(spark: SparkSession, base_dir: str, template_run=None, run_id=None) -> DataFrame:
+    rows = read_table(spark, base_dir, "submission_rows")
+    log = _responses(spark, base_dir)
+    subs = rows.filter(F.col("run_id") == (_first_run(rows) if template_run is None else template_run))
+    new = submissions.ensemble_seeds(log.filter(F.col("run_id") == (_first_run(log) if run_id is None else run_id)))
     return submissions.fill_submission_template(subs.drop("seed_predictions"), new)
 
 
