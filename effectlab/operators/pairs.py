@@ -137,3 +137,19 @@ def summarize_by_gene(gene_pairs: DataFrame) -> DataFrame:
     return rows.groupBy("gene").agg(
         F.count("*").alias("n_rows"),
         F.array_sort(F.collect_list(F.struct("pert", "label"))).alias("effects"))
+
+
+def pert_balance(gene_pairs: DataFrame, max_movers: int = 9) -> DataFrame:
+    """Per usage and pert: rows, label counts and whether the pert breaks the mover cap.
+
+    The benchmark keeps about twenty genes per pert with at most ``max_movers`` movers; this report
+    finds perts that break that shape. Labels are trimmed and lower-cased; exact repeats count once.
+    """
+    rows = gene_pairs.select("id", "pert", "gene", norm_label("label").alias("label"), "usage").distinct()
+    per = rows.groupBy("usage", norm_key("pert").alias("pert")).agg(
+        F.count("*").alias("rows"),
+        *[F.count_if(F.col("label") == lab).alias(lab) for lab in LABELS],
+        F.count_if(~F.coalesce(is_valid_label("label"), F.lit(False))).alias("invalid"))
+    movers = F.col("up") + F.col("down")
+    return per.select("usage", "pert", "rows", movers.alias("movers"), *LABELS, "invalid",
+                      (movers > max_movers).alias("over_mover_cap"))

@@ -341,3 +341,14 @@ def run_health(model_responses: DataFrame) -> DataFrame:
     return stats.join(req_stats, "run_id").select(
         "run_id", "rows", "requests", "failed", "ok", "unreadable", "untagged", "unlabelled", "with_logprobs",
         "requests_without_success")
+
+
+def token_summary(model_responses: DataFrame) -> DataFrame:
+    """Per run: readable responses and the total, mean and largest token counts of each kind."""
+    flat, _ = flatten_completions(model_responses)
+    readable = flat.filter(F.col("parse_ok"))
+    kinds = ("prompt_tokens", "completion_tokens", "reasoning_tokens", "total_tokens")
+    aggs = [F.count("*").alias("responses")]
+    for k in kinds:
+        aggs += [F.sum(k).alias(f"sum_{k}"), F.avg(k).alias(f"mean_{k}"), F.max(k).alias(f"max_{k}")]
+    return readable.groupBy("run_id").agg(*aggs)

@@ -396,3 +396,11 @@ def quarantined_gene_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seed_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.seed_scores(*_solution_and_submissions(spark, base_dir))
+
+
+def pert_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pairs_ops.pert_balance(read_table(spark, base_dir, "gene_pairs"))
+
+
+def token_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.token_summary(_responses(spark, base_dir))
