@@ -142,3 +142,13 @@ def test_over_budget_run_is_invalid(spark):
     assert not row["valid"] and row["error"] == "over_budget" and row["score"] is None
     with pytest.raises(metrics.SubmissionError):
         metrics.score_submission(metrics.solution_rows(_pairs(spark, rows)), subs, strict=True)
+
+
+def test_scores_do_not_depend_on_partitioning(spark, data_root):
+    from effectlab.sources.tables import read_table
+    base = str(data_root / "sf0.01")
+    solution = metrics.solution_rows(read_table(spark, base, "gene_pairs"))
+    subs = read_table(spark, base, "submission_rows")
+    a = metrics.auroc(metrics.binary_tasks(metrics.align_predictions(solution, subs))).collect()
+    b = metrics.auroc(metrics.binary_tasks(metrics.align_predictions(solution.repartition(5), subs.repartition(11)))).collect()
+    assert sorted(a) == sorted(b)
