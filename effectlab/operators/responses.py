@@ -37,12 +37,14 @@ def latest_responses(model_responses: DataFrame) -> DataFrame:
     """One row per (run_id, id, seed): the latest successful attempt, else the latest attempt.
 
     A partial aggregate (max over a struct that starts with the success flag) instead of a window, so
-    the choice is combined map-side and a run with many attempts never gathers in one task.
+    the choice is combined map-side and a run with many attempts never gathers in one task. Re-delivered
+    copies are identical, so they cannot change the maximum; attempts counts distinct response ids
+    within the request, and the completions are shuffled once.
     """
-    rows = responses_once(model_responses)
     ok = F.col("call_ok") & F.col("completion").isNotNull()
     best = F.max(F.struct(ok.alias("ok"), F.col("requested_at"), F.col("response_id"), F.col("completion")))
-    agg = rows.groupBy("run_id", "id", "seed").agg(best.alias("_b"), F.count("*").alias("attempts"))
+    agg = model_responses.groupBy("run_id", "id", "seed").agg(
+        best.alias("_b"), F.size(F.collect_set("response_id")).cast("bigint").alias("attempts"))
     return agg.select("run_id", "id", "seed", F.col("_b.response_id").alias("response_id"), "attempts",
                       F.col("_b.ok").alias("ok"), F.col("_b.completion").alias("completion"),
                       F.col("_b.requested_at").alias("requested_at"))
