@@ -49,7 +49,8 @@ def _latest(df: DataFrame, keys, order=("measured_at", "loaded_at", "effect_id")
     payload = [c for c in df.columns if c not in keys and c not in order]
     agg = [F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_top")]
     if count_col:
-        agg.append(F.count_distinct("effect_id").alias(count_col))
+        # distinct ids of one key are few (its versions), so a set per key is small
+        agg.append(F.size(F.collect_set("effect_id")).cast("bigint").alias(count_col))
     res = df.groupBy(*keys).agg(*agg)
     return res.select(*keys, *[F.col("_top")[c].alias(c) for c in list(order) + payload],
                       *([count_col] if count_col else []))
@@ -62,8 +63,10 @@ def ingest_screen_effects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     loaded_at, then effect_id), with n_versions = distinct good effect_ids of the key.
     quarantined: every distinct bad row with its reason.
     """
-    rows = _normalised(raw.dropDuplicates(["effect_id"])).withColumn("reason", quarantine_reason())
-    bad = rows.filter(F.col("reason").isNotNull())
+    rows = _normalised(raw).withColumn("reason", quarantine_reason())
+    # re-delivered copies are identical: they cannot change the latest row, and the version count is
+    # a count of distinct ids, so only the quarantined rows need an explicit de-duplication
+    bad = rows.filter(F.col("reason").isNotNull()).dropDuplicates(["effect_id"])
     good = rows.filter(F.col("reason").isNull()).drop("reason")
     kept = _latest(good.select("effect_id", "screen_id", "pert", "gene", "log2fc", "fdr", "base_mean",
                                "measured_at", "loaded_at"),
