@@ -72,7 +72,7 @@ scores AS (
   SELECT run_id, usage, max(auroc) FILTER (WHERE task = 'de') AS de, max(auroc) FILTER (WHERE task = 'dir') AS dir
   FROM auc GROUP BY run_id, usage
 ),
-judged AS (
+checked AS (
   SELECT p.run_id, p.usage, s.de, s.dir,
          CASE WHEN NOT coalesce(b.prompt_ok AND b.calls_ok AND b.tools_ok, true) THEN 'over_budget'
               WHEN p.unmatched > 0 THEN 'missing_id'
@@ -84,7 +84,7 @@ judged AS (
 scored AS (
   SELECT run_id, usage, CASE WHEN error IS NULL THEN de END AS de_auroc, CASE WHEN error IS NULL THEN dir END AS dir_auroc,
        CASE WHEN error IS NULL THEN (de + dir) / 2 END AS score, error IS NULL AS valid, error
-FROM judged
+FROM checked
 ),
 sums AS (
   SELECT run_id, max(track) AS track, sum(calls) AS tool_calls,
