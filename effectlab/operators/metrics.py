@@ -20,9 +20,8 @@ TRACK_LIMITS = {
     "C": {"prompt": None, "calls": None, "tools": None},
 }
 
-# Width of the score buckets used to spread the AUROC rank sums over many tasks.
-AUROC_BUCKETS_PER_UNIT = 4096
-_AUROC_CLAMP = 1.0e6
+# Score buckets per power of two used to spread the AUROC rank sums over many tasks.
+SCORE_BUCKETS_PER_BINADE = 256
 
 
 class SubmissionError(ValueError):
@@ -81,11 +80,24 @@ def binary_tasks(aligned: DataFrame, keep=()) -> DataFrame:
             .select("run_id", *keep, "usage", "id", F.inline(tasks)))
 
 
+def _magnitude_key(a: Column) -> Column:
+    """For a > 0: a non-decreasing integer from the binary exponent and the top 8 bits of the mantissa."""
+    e = F.least(F.greatest(F.floor(F.log2(a)), F.lit(-1100)), F.lit(1100))
+    m = F.least(F.greatest(F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * SCORE_BUCKETS_PER_BINADE), F.lit(0)),
+                F.lit(SCORE_BUCKETS_PER_BINADE - 1))
+    return ((e + 1101) * SCORE_BUCKETS_PER_BINADE + m + 1).cast("bigint")
+
+
 def _score_bucket(score: Column) -> Column:
-    """A non-decreasing bucket number of a score (NaN sorts last, as in Spark's ordering)."""
-    clamped = F.least(F.greatest(score, F.lit(-_AUROC_CLAMP)), F.lit(_AUROC_CLAMP))
-    return F.when(F.isnan(score), F.lit(1 << 62)).otherwise(
-        F.floor(clamped * AUROC_BUCKETS_PER_UNIT).cast("bigint"))
+    """A non-decreasing bucket number of a score: 256 buckets per power of two, mirrored below zero.
+
+    Probabilities near 0 (log-probability answers give values like 1e-11) spread over many buckets
+    instead of crowding one; NaN sorts last and infinities at the ends, as in Spark's ordering.
+    """
+    top = F.lit(1 << 40)
+    return (F.when(F.isnan(score), top + 1).when(score == float("inf"), top)
+            .when(score == float("-inf"), -top).when(score == 0, F.lit(0).cast("bigint"))
+            .when(score > 0, _magnitude_key(score)).otherwise(-_magnitude_key(-score)))
 
 
 def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
@@ -93,7 +105,7 @@ def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
     """Exact AUROC per group, ties counting one half (the Mann-Whitney statistic).
 
     Rows are reduced to positive and negative counts per distinct score, and scores are cut into
-    ordered buckets. Inside each (group, bucket) a running sum gives the negatives below each score;
+    ordered buckets by magnitude. Inside each (group, bucket) a running sum gives the negatives below each score;
     the bucket's partial sums then go to a table with one row per (group, bucket), where the negatives
     of earlier buckets are added. No window ever holds a whole group, and the input is read once.
     Rows with a null score are left out. Result: group columns, positives, negatives, auroc (null when

@@ -152,3 +152,31 @@ def test_scores_do_not_depend_on_partitioning(spark, data_root):
     a = metrics.auroc(metrics.binary_tasks(metrics.align_predictions(solution, subs))).collect()
     b = metrics.auroc(metrics.binary_tasks(metrics.align_predictions(solution.repartition(5), subs.repartition(11)))).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_auroc_with_tiny_huge_negative_and_infinite_scores(spark):
+    import random
+    rnd = random.Random(4)
+    values = [0.0, -0.0, 1e-300, 3e-12, 4e-11, 4.0000001e-11, 0.5, 0.5 + 1e-15, 1.0, 2.0, 1e9, -1e-7, -3.5,
+              float("inf"), float("-inf"), float("nan")]
+    rows = [("g", rnd.random() < 0.5, rnd.choice(values) * (1 if rnd.random() < 0.9 else 1)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, target boolean, score double")
+    got = metrics.auroc(df, ("g",)).collect()[0]["auroc"]
+
+    def key(v):  # NaN sorts above everything, as in Spark
+        return (1, 0.0) if v != v else (0, v)
+
+    pos = [key(s) for _, t, s in rows if t]
+    neg = [key(s) for _, t, s in rows if not t]
+    wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+    assert got == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+
+
+def test_score_buckets_are_monotone(spark):
+    from effectlab.operators.metrics import _score_bucket
+    vals = sorted({0.0, 1e-320, 5e-324, 1e-300, 2.0 ** -20, 0.1, 0.25, 0.2500001, 0.49999999, 0.5, 0.75, 0.999999,
+                   1.0, 1.5, 2.0, 3.9999, 4.0, 1e6, 1e300, -1e-300, -0.1, -0.5, -1.0, -7.0, -1e300,
+                   float("inf"), float("-inf")})
+    df = spark.createDataFrame([(v,) for v in vals], "s double")
+    got = [r[0] for r in df.select(_score_bucket(F.col("s"))).collect()]
+    assert got == sorted(got)
