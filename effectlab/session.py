@@ -42,10 +42,9 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="effectlab-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # spark.checkpoint.dir cannot change in a running session; the context takes the folder instead
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="effectlab-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def materialize(df):

@@ -1,8 +1,11 @@
 """Effect statistics to labelled pairs: thresholds, latest measurement, ingest and the benchmark build."""
 
 import datetime as dt
+import hashlib
 import math
 
+import pandas as pd
+
 from pyspark.sql import functions as F
 
 from effectlab.operators import datasets
@@ -89,3 +92,72 @@ def test_disjoint_split_sizes(spark):
     perts = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count_distinct("pert").alias("n")).collect()}
     genes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count_distinct("gene").alias("n")).collect()}
     assert perts == {"train": 24, "val": 3, "test": 3} and genes == {"train": 30, "val": 10, "test": 10}
+
+
+def _hash60(seed, value) -> int:
+    return int(hashlib.md5(f"{seed}:{value}".encode()).hexdigest()[:15], 16)
+
+
+def _negatives_by_hand(pairs: pd.DataFrame, positives: pd.DataFrame, seed, max_abs=0.25, per_pert=20):
+    """Plain pandas statement of the two-step negative draw, for comparison."""
+    extra = ["split"] if "split" in pairs.columns and "split" in positives.columns else []
+    pos_keys = set(map(tuple, positives[["pert", *extra]].dropna().values.tolist()))
+    cand = pairs[(pairs["label"] == "none") & (pairs["log2fc"].abs() < max_abs)]
+    cand = cand[[tuple(k) in pos_keys for k in cand[["pert", *extra]].values.tolist()]].copy()
+    cand["_h"] = [_hash60(seed, i) for i in cand["id"]]
+    cand = cand.sort_values(["_h", "id"])
+    need = positives.dropna(subset=["gene"]).groupby(["gene", *extra]).size().to_dict()
+    first = []
+    for key, grp in cand.groupby(["gene", *extra], sort=False):
+        take = need.get(key if extra else key[0], 0)
+        first.extend(grp["id"].head(take))
+    have = positives.groupby(["pert", *extra]).size().to_dict()
+    chosen_first = cand[cand["id"].isin(first)]
+    for key, n in chosen_first.groupby(["pert", *extra]).size().items():
+        have[key] = have.get(key, 0) + n
+    rest = cand[~cand["id"].isin(first)]
+    second = []
+    for key, grp in rest.groupby(["pert", *extra], sort=False):
+        second.extend(grp["id"].head(max(per_pert - have.get(key if extra else key[0], 0), 0)))
+    return sorted([(i, "gene") for i in first] + [(i, "pert") for i in second])
+
+
+def _pairs_with_hot_gene():
+    rows = []
+    for p in range(12):
+        for g in range(15):
+            lfc = 2.0 if (p * 7 + g) % 6 == 0 else ((p + g) % 5 - 2) / 20
+            rows.append((f"P{p}_G{g}", f"P{p}", f"G{g}", "up" if lfc > 1 else "none", lfc, 0.01))
+    # a hot gene with a candidate in very many perts, and odd rows: null gene, null and NaN fold change
+    rows += [(f"Q{p}_HOT", f"P{p % 12}", "HOT", "none", 0.01, 0.9) for p in range(200)]
+    rows += [("P1_", "P1", None, "none", 0.0, 0.9), ("P2_N", "P2", "N", "none", None, 0.9),
+             ("P3_NAN", "P3", "NAN", "none", float("nan"), 0.9), ("X_G1", "X", "G1", "none", 0.0, 0.9)]
+    return rows
+
+
+def test_negatives_match_brute_force(spark):
+    pairs = spark.createDataFrame(_pairs_with_hot_gene(),
+                                  "id string, pert string, gene string, label string, log2fc double, fdr double")
+    positives = pairs.filter("label = 'up'").union(
+        spark.createDataFrame([("P0_HOT+", "P0", "HOT", "up", 3.0, 0.001)] * 30, pairs.schema))
+    for seed in (1, 42):
+        got = sorted((r["id"], r["step"]) for r in datasets.sample_negatives(pairs, positives, seed=seed).collect())
+        assert got == _negatives_by_hand(pairs.toPandas(), positives.toPandas(), seed)
+        assert len(got) == len({i for i, _ in got})
+
+
+def test_negatives_within_splits_match_brute_force(spark):
+    pairs = spark.createDataFrame([r + ("train" if int(r[1][1:] or 0) % 3 else "test",) for r in _pairs_with_hot_gene()],
+                                  "id string, pert string, gene string, label string, log2fc double, fdr double, "
+                                  "split string")
+    positives = pairs.filter("label = 'up'")
+    got = sorted((r["id"], r["step"]) for r in datasets.sample_negatives(pairs, positives, seed=7).collect())
+    assert got == _negatives_by_hand(pairs.toPandas(), positives.toPandas(), 7)
+
+
+def test_negatives_on_stored_effects_match_brute_force(spark, data_root):
+    raw = spark.read.parquet(str(data_root / "sf0.001" / "screen_effects.parquet"))
+    pairs = datasets.build_labelled_pairs(raw).cache()
+    positives = datasets.top_effects(pairs, datasets.eligible_perts(pairs)).cache()
+    got = sorted((r["id"], r["step"]) for r in datasets.sample_negatives(pairs, positives, seed=42).collect())
+    assert got == _negatives_by_hand(pairs.toPandas(), positives.toPandas(), 42)
