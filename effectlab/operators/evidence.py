@@ -92,33 +92,49 @@ def top_partners(gene_pairs: DataFrame, interactions: DataFrame, k: int = 10) ->
 _FIRST_ARG = r"""^\s*\{\s*['"][A-Za-z_]+['"]\s*:\s*(['"])(.*?)\1"""
 
 
-def _evidence_tables(gene_pairs: DataFrame, annotations: DataFrame, interactions: DataFrame) -> dict[str, DataFrame]:
-    """Per tool: (key, evidence) with the key trimmed and upper-cased."""
-    pert = summarize_by_pert(gene_pairs).select(
+def _asked(df: DataFrame, key_col: str, keys: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose normalised ``key_col`` is one of ``keys._key`` (all rows without keys)."""
+    if keys is None:
+        return df
+    return df.join(keys, norm_key(df[key_col]) == keys["_key"], "left_semi")
+
+
+def _evidence_tables(gene_pairs: DataFrame, annotations: DataFrame, interactions: DataFrame,
+                     asked: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Per tool: (key, evidence) with the key trimmed and upper-cased.
+
+    With ``asked`` (per tool, the distinct requested keys as ``_key``), every source is cut to the rows
+    of those keys before it is grouped, so the work follows the requests, not the size of the tables.
+    """
+    asked = asked or {}
+    pert = summarize_by_pert(_asked(gene_pairs, "pert", asked.get("lookup_pert"))).select(
         F.col("pert").alias("key"),
         F.format_string("Perturbation %s: %d up, %d down, %d none. Up: %s. Down: %s. None: %s.",
                         "pert", "n_up", "n_down", "n_none", F.array_join("up_genes", ", "),
                         F.array_join("down_genes", ", "), F.array_join("none_genes", ", ")).alias("evidence"))
-    gene = summarize_by_gene(gene_pairs).select(
+    gene = summarize_by_gene(_asked(gene_pairs, "gene", asked.get("lookup_gene"))).select(
         F.col("gene").alias("key"),
         F.concat(F.lit("Gene "), F.col("gene"), F.lit(": "), F.col("n_rows").cast("string"), F.lit(" training rows. "),
                  F.array_join(F.transform("effects", lambda e: F.concat(e["pert"], F.lit(" "), e["label"])), "; "),
                  F.lit(".")).alias("evidence"))
-    info = first_annotations(annotations).select(
+    # stored order is numbered before the cut, since a join may reorder rows
+    numbered = annotations.withColumn("_stored_order", F.monotonically_increasing_id())
+    info = first_annotations(_asked(numbered, "symbol", asked.get("gene_info")), "_stored_order").select(
         F.col("gene").alias("key"),
         F.concat_ws(" ", F.concat(F.col("gene"), F.lit(":")), F.coalesce("name", F.lit("")),
                     F.concat(F.lit("Summary: "), F.coalesce("summary", F.lit("none")), F.lit(".")),
                     F.concat(F.lit("Processes: "), F.array_join("terms", ", "), F.lit(".")),
                     F.concat(F.lit("Pathways: "), F.array_join("pathways", ", "), F.lit("."))).alias("evidence"))
-    partners = ranked_partners(interactions).groupBy("gene").agg(
+    partners = ranked_partners(_asked(interactions, "symbol", asked.get("protein_interactions"))).groupBy("gene").agg(
         F.array_sort(F.collect_list(F.struct("rank", "partner", "score"))).alias("_p"))
     ppi = partners.select(F.col("gene").alias("key"), F.concat(
         F.lit("Partners of "), F.col("gene"), F.lit(": "),
         F.array_join(F.transform("_p", lambda p: F.format_string("%s (%.2f)", p["partner"], p["score"])), ", "),
         F.lit(".")).alias("evidence"))
     train = train_rows(gene_pairs).select("id", "pert", "gene", norm_label("label").alias("label")).distinct()
-    as_pert = train.select(norm_key("pert").alias("key"), "id", "label")
-    as_gene = train.select(norm_key("gene").alias("key"), "id", "label")
+    lookup_keys = asked.get("train_data_lookup")
+    as_pert = _asked(train, "pert", lookup_keys).select(norm_key("pert").alias("key"), "id", "label")
+    as_gene = _asked(train, "gene", lookup_keys).select(norm_key("gene").alias("key"), "id", "label")
     examples = as_pert.unionByName(as_gene).distinct().groupBy("key").agg(
         F.array_sort(F.collect_list(F.concat(F.col("id"), F.lit(": "), F.coalesce("label", F.lit("?"))))).alias("_e"))
     lookup = examples.select("key", F.concat(F.lit("Training rows: "), F.array_join("_e", "; "), F.lit(".")).alias("evidence"))
@@ -139,7 +155,9 @@ def resolve_tool_calls(requests: DataFrame, gene_pairs: DataFrame, annotations:
     """
     reqs = (requests.filter(F.col("tool_name").isin(*LOOKUP_TOOLS))
             .withColumn("query", F.nullif(norm_key(F.regexp_extract("tool_args", _FIRST_ARG, 2)), F.lit(""))))
-    tables = _evidence_tables(gene_pairs, annotations, interactions)
+    asked = {tool: reqs.filter(F.col("tool_name") == tool).select(F.col("query").alias("_key"))
+             .filter(F.col("_key").isNotNull()).distinct() for tool in LOOKUP_TOOLS}
+    tables = _evidence_tables(gene_pairs, annotations, interactions, asked)
     answered = None
     for tool, table in tables.items():
         part = (reqs.filter(F.col("tool_name") == tool)
