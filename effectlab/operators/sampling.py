@@ -15,6 +15,10 @@ from effectlab.operators.pairs import test_rows, train_rows
 
 DEFAULT_SEEDS = (42, 43, 44)
 
+# Largest literal row bound for which Spark cuts each group to its top rows before the shuffle
+# (spark.sql.optimizer.windowGroupLimitThreshold, 1000 by default).
+PARTIAL_TOP_K = 1000
+
 
 def train_strata(gene_pairs: DataFrame) -> DataFrame:
     return train_rows(gene_pairs).select("id", "pert", "gene", norm_label("label").alias("label")).distinct()
@@ -47,8 +51,14 @@ def stratified_sample(strata: DataFrame, n: int = 150, seed=42, label_col: str =
                       content_cols=("id", "pert", "gene", "label")) -> DataFrame:
     """Exactly the quota of each label, drawn by seeded hash; ``position`` is a seeded order 1..m."""
     quotas = allocate_quotas(strata, n, label_col).select(F.col("label").alias("_lab"), "quota")
-    hashed = strata.withColumn("_h", seeded_hash(seed, *content_cols))
-    ranked = bucketed_row_number(hashed.withColumn("_lab", F.col(label_col)), ["_lab"], "_h", list(content_cols))
+    hashed = strata.withColumn("_h", seeded_hash(seed, *content_cols)).withColumn("_lab", F.col(label_col))
+    if n <= PARTIAL_TOP_K:
+        # no quota exceeds n: with a literal bound Spark keeps n rows per label in every map task
+        # before the shuffle, so even a label holding most rows ships little
+        w = Window.partitionBy("_lab").orderBy("_h", *content_cols)
+        ranked = hashed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
+    else:
+        ranked = bucketed_row_number(hashed, ["_lab"], "_h", list(content_cols))
     chosen = (ranked.join(F.broadcast(quotas), ranked["_lab"].eqNullSafe(quotas["_lab"]))
               .filter(F.col("_rank") <= F.col("quota")).drop(quotas["_lab"]))
     chosen = chosen.select(*strata.columns).withColumn("_o", seeded_hash(f"{seed}:order", *content_cols))

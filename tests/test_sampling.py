@@ -1,5 +1,7 @@
 """Quotas, exact stratified samples, shuffles, caps, few-shot draws and blocked splits."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,25 @@ def test_sample_is_exact_and_independent_of_partitioning(spark):
     assert sorted(r["id"] for r in a.collect()) != sorted(r["id"] for r in other.collect())
 
 
+@pytest.mark.parametrize("n", [150, 1200])
+def test_sample_matches_brute_force(spark, n):
+    # 150 takes the partial top-k path, 1200 the bucketed ranks; both must pick the same rows as this
+    strata = _strata(spark, {"up": 900, "down": 300, "none": 1500}).unionByName(
+        spark.createDataFrame([(f"X_{i}", "X", f"{i}", None) for i in range(40)],
+                              "id string, pert string, gene string, label string"))
+    quotas = {r["label"]: r["quota"] for r in sampling.allocate_quotas(strata, n).collect()}
+
+    def key(row):
+        text = ":".join(["5"] + [v for v in row if v is not None])
+        return int(hashlib.md5(text.encode()).hexdigest()[:15], 16), row
+    want = []
+    for label, quota in quotas.items():
+        rows = sorted(tuple(r) for r in strata.filter(F.col("label").eqNullSafe(F.lit(label))).collect())
+        want += [r[0] for r in sorted(rows, key=key)[:quota]]
+    got = [r["id"] for r in sampling.stratified_sample(strata, n, seed=5).collect()]
+    assert sorted(got) == sorted(want) and len(got) == min(n, 2740)
+
+
 def _pairs(spark, n_train=200, n_test=30):
     rows = [(f"T{i % 17}_G{i}", f"T{i % 17}", f"G{i}", ["up", "down", "none", " None", None][i % 5], "Train")
             for i in range(n_train)]
