@@ -81,7 +81,7 @@ def test_auroc_one_class_is_null(spark):
     assert metrics.auroc(df, ("g",)).collect()[0]["auroc"] is None
 
 
-def _checks(spark, pairs_rows, sub_rows, track="A", seeds=None):
+def _validation_report(spark, pairs_rows, sub_rows, track="A", seeds=None):
     pairs = _pairs(spark, pairs_rows)
     subs = _subs(spark, sub_rows, track=track)
     if seeds is not None:
@@ -94,7 +94,7 @@ def test_validation_counts_each_violation(spark):
     pairs_rows = [("P1_G1", "up", "Public"), ("P2_G2", "down", "Public"), ("P3_G3", " None", "Public"),
                   ("P4_G4", "unknown", "Private")]
     sub_rows = [("P1_G1", float("inf"), 0.1), ("P2_G2", None, 0.1), ("P2_G2", 0.2, 0.1), ("P9_G9", 0.1, 0.1)]
-    got = _checks(spark, pairs_rows, sub_rows,
+    got = _validation_report(spark, pairs_rows, sub_rows,
                   seeds="array(named_struct('seed', 42, 'prediction_up', 0d, 'prediction_down', 0d, 'reasoning_trace', 'x'))")
     assert got["missing_id"] == 2          # P3 and P4
     assert got["extra_id"] == 1            # P9
@@ -108,7 +108,7 @@ def test_validation_counts_each_violation(spark):
 
 def test_only_none_labels_is_one_class(spark):
     rows = [(f"P{i}_G{i}", "none", "Public") for i in range(3)]
-    got = _checks(spark, rows, [(r[0], 0.1, 0.1) for r in rows], track="C")
+    got = _validation_report(spark, rows, [(r[0], 0.1, 0.1) for r in rows], track="C")
     assert got["one_class_de"] == 1 and got["one_class_dir"] == 1
 
 
