@@ -44,6 +44,13 @@ def lookup_examples(gene_pairs: DataFrame) -> DataFrame:
     return matched.unionByName(none)
 
 
+def _asked(df: DataFrame, key_col: str, keys: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose normalised ``key_col`` is one of ``keys._key`` (all rows without keys)."""
+    if keys is None:
+        return df
+    return df.join(keys, norm_key(df[key_col]) == keys["_key"], "left_semi")
+
+
 def first_annotations(annotations: DataFrame, order_col: str | None = None) -> DataFrame:
     """The first annotation entry per symbol (trimmed, upper-cased), in ``order_col`` order."""
     order = F.col(order_col) if order_col else F.monotonically_increasing_id()
@@ -61,7 +68,13 @@ def first_annotations(annotations: DataFrame, order_col: str | None = None) -> D
 def annotate_entities(gene_pairs: DataFrame, annotations: DataFrame, order_col: str | None = None) -> DataFrame:
     """Each distinct gene with its annotation: name, summary, first 8 terms, first 5 pathways."""
     genes = gene_pairs.select(norm_key("gene").alias("gene")).distinct()
-    ann = first_annotations(annotations, order_col).withColumn("_found", F.lit(True))
+    if order_col is None:
+        # stored order is numbered before the cut below, since a join may reorder rows
+        order_col = "_stored_order"
+        annotations = annotations.withColumn(order_col, F.monotonically_increasing_id())
+    # only symbols of the pairs' genes are grouped, however large the annotation table is
+    needed = _asked(annotations, "symbol", genes.select(F.col("gene").alias("_key")))
+    ann = first_annotations(needed, order_col).withColumn("_found", F.lit(True))
     joined = genes.join(ann, "gene", "left")
     empty = F.array().cast("array<string>")
     return joined.select("gene", F.coalesce("_found", F.lit(False)).alias("found"), "name", "summary",
@@ -82,7 +95,9 @@ def ranked_partners(interactions: DataFrame, k: int = 10) -> DataFrame:
 def top_partners(gene_pairs: DataFrame, interactions: DataFrame, k: int = 10) -> DataFrame:
     """Best-scored partners of every gene of the pairs; a gene without edges keeps one empty row."""
     genes = gene_pairs.select(norm_key("gene").alias("gene")).distinct()
-    return genes.join(ranked_partners(interactions, k), "gene", "left").select(
+    # edges of other symbols are dropped before they are grouped and ranked
+    needed = _asked(interactions, "symbol", genes.select(F.col("gene").alias("_key")))
+    return genes.join(ranked_partners(needed, k), "gene", "left").select(
         "gene", F.col("rank").cast("int").alias("rank"), "partner", "score")
 
 
@@ -92,13 +107,6 @@ def top_partners(gene_pairs: DataFrame, interactions: DataFrame, k: int = 10) ->
 _FIRST_ARG = r"""^\s*\{\s*['"][A-Za-z_]+['"]\s*:\s*(['"])(.*?)\1"""
 
 
-def _asked(df: DataFrame, key_col: str, keys: DataFrame | None) -> DataFrame:
-    """Rows of ``df`` whose normalised ``key_col`` is one of ``keys._key`` (all rows without keys)."""
-    if keys is None:
-        return df
-    return df.join(keys, norm_key(df[key_col]) == keys["_key"], "left_semi")
-
-
 def _evidence_tables(gene_pairs: DataFrame, annotations: DataFrame, interactions: DataFrame,
                      asked: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Per tool: (key, evidence) with the key trimmed and upper-cased.
