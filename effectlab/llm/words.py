@@ -123,3 +123,15 @@ def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray
         if len(at):
             out[out_rows[at]] = sum(words[rows[at] + i] * factors[i] for i in range(short)) + _RANDOM[2, short]
     return mix(out), out_rows
+
+
+def distinct(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, and each row's first one (n + 1 entries)."""
+    values = values.copy()
+    for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
+        if b - a > 1:
+            values[a:b].sort()
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    new[rows[:-1][rows[:-1] < len(values)]] = True
+    return values[new], np.concatenate([[0], np.cumsum(new)])[rows]
