@@ -58,18 +58,21 @@ class WordHasher:
             yield start, end
             start = end
 
+    def starts(self, part: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where words begin in ``part``, whose texts begin at ``rows``."""
+        inside = ~self.separators[part]
+        first = inside.copy()
+        first[1:] &= ~inside[:-1]
+        first[rows] = inside[rows]
+        return np.flatnonzero(first)
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hash, first byte of each word in ``data``; the row's first word (n + 1 entries); ``data``."""
         data, edges = text_bytes(texts)
         hashes, starts = [], []
         for a, b in self._blocks(data, edges):
             part = data[a:b]
-            inside = ~self.separators[part]
-            first = inside.copy()
-            first[1:] &= ~inside[:-1]
-            rows = edges[np.searchsorted(edges, a):np.searchsorted(edges, b)] - a
-            first[rows] = inside[rows]
-            at = np.flatnonzero(first)
+            at = self.starts(part, edges[np.searchsorted(edges, a):np.searchsorted(edges, b)] - a)
             if not len(at):
                 continue
             if b - a >= len(self._up):
