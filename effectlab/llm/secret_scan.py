@@ -117,6 +117,22 @@ def secret_spans(documents: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> Da
     return rows.groupBy("_row").agg(F.first("_kept").alias("_kept"), F.array_sort(F.collect_list(found)).alias("secrets")).select("_kept.*", "secrets")
 
 
+def redact(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """Put ``mask`` in place of every secret in ``documents (doc_id, text)``; all rows and columns are kept."""
+    found = secret_spans(documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text"))
+    found = found.filter(F.size("secrets") > 0).distinct().withColumnRenamed("secrets", "_secrets")
+    marked = documents.join(found, F.expr("doc_id <=> _id and xxhash64(text) = _hash"), "left")
+    end = lambda spans: F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0)).cast("int")
+
+    def before(secret, i):  # secrets may overlap: what follows the furthest end so far
+        done = end(F.slice("_secrets", 1, i))
+        start = secret["start"].cast("int")
+        return F.when(start >= done, F.concat(F.substring("text", done + 1, start - done), F.lit(mask))).otherwise("")
+
+    clean = F.concat(F.array_join(F.transform("_secrets", before), ""), F.substring("text", end(F.col("_secrets")) + 1, F.length("text")))
+    return marked.withColumn("text", F.when(F.col("_secrets").isNotNull(), clean).otherwise(F.col("text"))).select(*documents.columns)
+
+
 def scan_report(documents: DataFrame) -> DataFrame:
     """Counts of the known forms for each row of ``documents (doc_id, text)``, with all places.
 

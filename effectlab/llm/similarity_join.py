@@ -184,6 +184,25 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     doc_id is kept; a group that has no other id gets a null component_id. Other columns are ignored. Sets are
     told apart by 64-bit hashes.
     """
+    grouped = _grouped(documents, words, percent)
+    least = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "root", "left").select(
+        "doc_id", "text_id", "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group that ``near_copies`` finds, the one with the least doc_id, and all blank texts."""
+    blank = ~F.coalesce(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
+    grouped = _grouped(documents, words, percent).filter("n_shingles > 0")
+    one = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("one"))
+    one = one.select(F.col("one.doc_id").alias("_id"), F.col("one.text_id").alias("_hash"))
+    kept = documents.filter(~blank).withColumn("_text_id", F.xxhash64("text")).join(one, F.expr("doc_id <=> _id and _text_id = _hash"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id").unionByName(documents.filter(blank))
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``root``, which the rows of a group have in common, beside each row's ids and number of shingles."""
     documents = documents.select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     described = stored(
@@ -212,12 +231,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     links = _links(shared, sets, percent)
     roots = connected_components(links)
-    grouped = described.select("doc_id", "text_id", "n_shingles", "set_id").join(
+    return described.select("doc_id", "text_id", "n_shingles", "set_id").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    least = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(least, "root", "left").select(
-        "doc_id", "text_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
