@@ -35,6 +35,10 @@ WIDTH = 3
 #: For the estimate: the share of shingles that unrelated texts have in common, and what one needless
 #: comparison costs in listings.
 COMMON_SHARE, COMPARISON_COST = 0.5, 20
+#: For every so many differences a band has a segment to spare, so that a set can leave out a common listing.
+SPARE = 4
+#: How often sets are compared with one of those they meet, before all that are still apart are compared.
+TURNS = 3
 
 
 @cache
@@ -44,7 +48,7 @@ def bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while edges[-1] < 1 << 40:
         low, high = edges[-1], max(edges[-1] + 1, int(edges[-1] * BAND_GROWTH))
         differ = (high - 1) * (100 - percent) // percent
-        units = differ + 1 + (1 + differ // 6 if differ else 0)
+        units = differ + 1 + (1 + differ // SPARE if differ else 0)
         best = min(_allocations(units, (low + high - 1) / 2))
         edges.append(high)
         narrow.append(best[1])
@@ -218,8 +222,9 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
                                  "most": F.max("set_id").over(meeting)}).filter("least < most")
     shared = shared.select("key", "set_id", "kind", "n").distinct()
     common = Window.partitionBy("set_id", "kind").orderBy(F.desc("n"), "key")
-    shared = stored(shared.withColumn("rank", F.row_number().over(common))
-                    .filter("kind % 2 = 1 or rank > kind div 4").select("key", "set_id"), "listings")
+    usual = F.sum("n").over(Window.partitionBy("set_id", "kind"))
+    shared = stored(shared.withColumns({"rank": F.row_number().over(common), "usual": usual})
+                    .filter("kind % 2 = 1 or rank > kind div 4").select("key", "set_id", "usual"), "listings")
 
     # one text of each set that meets another
     texts = described.join(shared.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
@@ -238,20 +243,23 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
 def _links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets, found without comparing everything within a group.
 
-    First each set is compared only with the set that is least under most of its listings: within a
-    group of near copies this is mostly one and the same. Sets that are then known to be connected need
-    no comparison; all others that meet are compared.
+    In each of a few turns, one set stands for each listing, and every other set is compared with the one that stands for
+    most of its listings. The most usual set stands for a listing, the one that meets most others: of a group of edited copies that is
+    the least edited one, to which most are similar. Later turns first choose among half of the sets, then a quarter. Sets
+    that are then known to be connected need no comparison. All others that meet are compared in the end.
     """
-    hub = F.min("set_id").over(Window.partitionBy("key"))
-    votes = shared.withColumn("hub", hub).filter("set_id <> hub").groupBy("set_id", "hub").count()
-    best = votes.groupBy("set_id").agg(F.max(F.struct("count", "hub")).alias("best"))
-    first = stored(_similar(best.select(F.col("set_id").alias("a"), F.col("best.hub").alias("b")), sets, percent), "links")
-    roots = connected_components(first)
-    rooted = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id"))
-    several = Window.partitionBy("key")
-    open_keys = stored(rooted.withColumns({"x": F.min("root").over(several), "y": F.max("root").over(several)})
-                       .filter("x < y").select("key", "set_id", "root"), "open")
-    other = open_keys.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    rest = open_keys.withColumnRenamed("set_id", "a").join(other, "key").filter("root < root_b").select("a", "b").distinct()
-    return first.union(_similar(rest, sets, percent))
+    links, rooted = None, shared.withColumn("root", F.col("set_id"))
+    meeting = Window.partitionBy("key")
+    for turn in range(TURNS):
+        stands = F.min(F.struct(F.pmod(F.xxhash64("set_id", F.lit(turn)), F.lit(1 << turn)).alias("later"), (-F.col("usual")).alias("order"), "set_id", "root")).over(meeting)
+        votes = rooted.withColumn("hub", stands).filter("root <> hub.root").groupBy("set_id", "hub.set_id").count().toDF("a", "b", "n")
+        best = votes.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
+        found = _similar(best, sets, percent)
+        links = stored(found if links is None else links.union(found), "links")
+        roots = connected_components(links)
+        rooted = rooted.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        rooted = stored(rooted.withColumns({"x": F.min("root").over(meeting), "y": F.max("root").over(meeting)})
+                        .filter("x < y").select("key", "set_id", "usual", "root"), "open")
+    other = rooted.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
+    rest = rooted.withColumnRenamed("set_id", "a").join(other, "key").filter("root < root_b").select("a", "b").distinct()
+    return links.union(_similar(rest, sets, percent))
