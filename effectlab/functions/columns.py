@@ -65,10 +65,14 @@ def letter_label(letter) -> Column:
 
 
 def parse_count(c) -> Column:
-    """A count written as text: an optional sign and digits after trimming, else 0; null is 0."""
+    """A count written as text: an optional sign and digits after trimming, else 0; null is 0.
+
+    A count beyond BIGINT becomes the nearest BIGINT, so it is still over any limit.
+    """
     text = strip_ws(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"))
     return F.coalesce(
-        F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")),
+        F.when(text.rlike(r"^[+-]?[0-9]+$"), F.coalesce(
+            text.try_cast("bigint"), F.when(text.startswith("-"), F.lit(-(1 << 63))).otherwise(F.lit((1 << 63) - 1)))),
         F.lit(0).cast("bigint"),
     )
 

@@ -95,7 +95,7 @@ def _score_bucket(score: Column) -> Column:
     instead of crowding one; NaN sorts last and infinities at the ends, as in Spark's ordering.
     """
     top = F.lit(1 << 40)
-    return (F.when(F.isnan(score), top + 1).when(score == float("inf"), top)
+    return (F.when(score.isNull(), -top - 1).when(F.isnan(score), top + 1).when(score == float("inf"), top)
             .when(score == float("-inf"), -top).when(score == 0, F.lit(0).cast("bigint"))
             .when(score > 0, _magnitude_key(score)).otherwise(-_magnitude_key(-score)))
 
@@ -108,13 +108,12 @@ def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
     ordered buckets by magnitude. Inside each (group, bucket) a running sum gives the negatives below each score;
     the bucket's partial sums then go to a table with one row per (group, bucket), where the negatives
     of earlier buckets are added. No window ever holds a whole group, and the input is read once.
-    Rows with a null score are left out. Result: group columns, positives, negatives, auroc (null when
+    A null score ranks below all others. Result: group columns, positives, negatives, auroc (null when
     a class is empty).
     """
     g = list(group_cols)
     dec = "decimal(38,0)"
-    per_score = (tasks.filter(F.col(score).isNotNull())
-                 .groupBy(*g, F.col(score).alias("_s"))
+    per_score = (tasks.groupBy(*g, F.col(score).alias("_s"))
                  .agg(F.count_if(F.col(target)).alias("_p"), F.count_if(~F.col(target)).alias("_n"))
                  .withColumn("_b", _score_bucket(F.col("_s"))))
     inside = Window.partitionBy(*g, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)

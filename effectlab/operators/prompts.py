@@ -55,16 +55,19 @@ def _fill(template: str, **cols: Column) -> Column:
 
 
 def _render_format(body: Column, fields: dict[str, Column]) -> Column:
-    text = F.replace(F.replace(body, F.lit("{{"), F.lit(_OPEN)), F.lit("}}"), F.lit(_CLOSE))
-    for name, value in fields.items():
-        text = F.replace(text, F.lit("{" + name + "}"), F.coalesce(value, F.lit("")))
-    return F.replace(F.replace(text, F.lit(_OPEN), F.lit("{")), F.lit(_CLOSE), F.lit("}"))
+    """Fill the fields, then halve doubled braces; braces in filled values stay as they are."""
+    text = body
+    for i, name in enumerate(fields):
+        text = F.replace(text, F.lit("{" + name + "}"), F.lit(f"{_OPEN}{i}{_CLOSE}"))
+    text = F.replace(F.replace(text, F.lit("{{"), F.lit("{")), F.lit("}}"), F.lit("}"))
+    for i, value in enumerate(fields.values()):
+        text = F.replace(text, F.lit(f"{_OPEN}{i}{_CLOSE}"), F.coalesce(value, F.lit("")))
+    return text
 
 
 def _format_missing(body: Column) -> Column:
     """Name of the first required field a format body lacks, or null."""
-    escaped = F.replace(body, F.lit("{{"), F.lit(_OPEN))
-    return (F.when(~escaped.contains("{pert}"), "pert").when(~escaped.contains("{gene}"), "gene"))
+    return F.when(~body.contains("{pert}"), "pert").when(~body.contains("{gene}"), "gene")
 
 
 def render_expr(dialect: Column, body: Column, pert: Column, gene: Column, qid: Column,

@@ -60,10 +60,15 @@ def parse_completions(responses: DataFrame, text_col: str = "completion") -> Dat
 
     parse_ok is false when the text is null or not a JSON object; the derived fields are then null.
     """
-    text = F.col(text_col)
-    is_obj = F.from_json(text, "map<string,string>").isNotNull()
-    doc = F.from_json(text, COMPLETION_SCHEMA)
-    parts = F.from_json(text, CONTENT_PARTS_SCHEMA)
+    # inside brackets, text after the object makes the whole unreadable instead of being passed over
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
+    one = F.from_json(listed, "array<map<string,string>>", strict)
+    staged = responses.withColumn("_one", F.coalesce((F.size(one) == 1) & F.get(one, 0).isNotNull() & F.col(text_col).rlike(r"\}\s*$"), F.lit(False)))
+    text = F.when(F.col("_one"), F.col(text_col))
+    staged = staged.withColumns({"_doc": F.from_json(text, COMPLETION_SCHEMA, strict),
+                                 "_parts": F.from_json(F.when(F.rlike(text, F.lit(r'"content"\s*:\s*\[')), text), CONTENT_PARTS_SCHEMA, strict)})
+    is_obj, doc, parts = F.col("_one"), F.col("_doc"), F.col("_parts")
     choice = F.get(doc["choices"], 0)
     parts_list = F.get(parts["choices"], 0)["message"]["content"]
     content = F.when(parts_list.isNotNull(), _content_from_parts(parts_list)).otherwise(choice["message"]["content"])
@@ -82,10 +87,8 @@ def parse_completions(responses: DataFrame, text_col: str = "completion") -> Dat
         "has_logprobs": F.coalesce(F.size(lp) > 0, F.lit(False)),
         "_lp": lp,
     }
-    out = responses
-    for name, expr in cols.items():
-        out = out.withColumn(name, F.when(is_obj, expr) if name != "parse_ok" else expr)
-    return out
+    return staged.withColumns({name: F.when(is_obj, expr) if name != "parse_ok" else expr
+                               for name, expr in cols.items()}).drop("_one", "_doc", "_parts")
 
 
 FLAT_COLUMNS = ("response_id", "run_id", "id", "seed", "parse_ok", "content", "reasoning", "prompt_tokens",
@@ -215,7 +218,7 @@ def normalize_predictions(fenced: DataFrame) -> DataFrame:
     none = F.coalesce(F.col("raw_none"), F.greatest(F.lit(0.0), F.lit(1.0) - up - down))
     staged = fenced.select("response_id", F.greatest(up, F.lit(0.0)).alias("_u"),
                            F.greatest(down, F.lit(0.0)).alias("_d"), F.greatest(none, F.lit(0.0)).alias("_n"),
-                           F.when(~is_blank("reasoning"), F.col("reasoning")).otherwise(F.lit("none")).alias("rationale"))
+                           F.when(F.col("reasoning") != "", F.col("reasoning")).otherwise(F.lit("none")).alias("rationale"))
     s = F.col("_u") + F.col("_d") + F.col("_n")
     return staged.select(
         "response_id",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.operators import datasets, inference, metrics, pairs, prompts, responses, submissions
+from effectlab.session import materialize
 from effectlab.sources.files import write_csv, write_json_lines
 from effectlab.sources.store import append_rows, merge_latest, read_appended, read_current, write_version
 from effectlab.sources.tables import TABLE_COLUMNS, require_columns
@@ -72,9 +73,10 @@ def write_chat_records(records: DataFrame, path: str) -> None:
 def track_a_inference_run(spark: SparkSession, questions: DataFrame, overrides: DataFrame, templates: DataFrame,
                           store_path: str, model_factory: Callable, run_id: str, seeds=inference.DEFAULT_SEEDS,
                           template_id: int = 1, max_retries: int = 2, backoff=(1.0, 2.0),
-                          partitions: int | None = None) -> DataFrame:
+                          partitions: int = 16, writes: int = 4) -> DataFrame:
     """Resolve prompts, expand seeds, skip finished requests, call the model and append responses.
 
+    The responses are appended in ``writes`` parts, so a run that breaks off keeps those that were finished.
     Stopping and calling again resumes: requests with a stored successful response are skipped, and
     failed ones are retried with their attempt numbers continued. Returns the run's stored log.
     """
@@ -85,9 +87,11 @@ def track_a_inference_run(spark: SparkSession, questions: DataFrame, overrides:
         stored = spark.createDataFrame([], inference.RESPONSE_SCHEMA)
     pending = inference.pending_requests(requests, stored, run_id)
     todo = pending.join(requests.select("id", "seed", "prompt"), ["id", "seed"])
-    answered = inference.batch_infer(todo, model_factory, max_retries=max_retries, backoff=backoff,
-                                     partitions=partitions)
-    append_rows(answered, store_path)
+    todo = materialize(todo)
+    for part in range(writes):
+        some = todo.filter(F.pmod(F.xxhash64("id", "seed"), F.lit(writes)) == part)
+        append_rows(inference.batch_infer(some, model_factory, max_retries=max_retries, backoff=backoff,
+                                          partitions=partitions), store_path)
     return read_appended(spark, store_path, inference.RESPONSE_SCHEMA).filter(F.col("run_id") == run_id) \
         .dropDuplicates(["response_id"])
 

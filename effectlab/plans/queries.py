@@ -374,8 +374,10 @@ def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiments.leaderboard(*_solution_and_submissions(spark, base_dir), usage="Private")
 
 
-def experiment_log(spark: SparkSession, base_dir: str, version: str = "v1", notes: str = "stored submissions") -> DataFrame:
-    return experiments.experiment_log(None, score_submission(spark, base_dir), version, notes)
+def experiment_log(spark: SparkSession, base_dir: str, version: str = "v1", notes: str = "stored submissions", run_id=None) -> DataFrame:
+    scores = score_submission(spark, base_dir)
+    run_id = _first_run(read_table(spark, base_dir, "submission_rows")) if run_id is None else run_id
+    return experiments.experiment_log(None, scores.filter(F.col("run_id") == run_id), version, notes)
 
 
 # ---- further reports ----------------------------------------------------------------------------

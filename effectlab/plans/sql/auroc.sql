@@ -20,10 +20,10 @@ tasks AS (
 ),
 per_score AS (
   SELECT run_id, usage, task, score, count(*) FILTER (WHERE target) AS p, count(*) FILTER (WHERE NOT target) AS n
-  FROM tasks WHERE score IS NOT NULL GROUP BY ALL
+  FROM tasks GROUP BY ALL
 ),
 ranked AS (
-  SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id, usage, task ORDER BY score
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id, usage, task ORDER BY score NULLS FIRST
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
   FROM per_score
 ),

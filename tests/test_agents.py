@@ -103,3 +103,10 @@ def test_lookups_keep_probes_without_match(spark):
     top = sorted((r["gene"], r["rank"], r["partner"], r["score"]) for r in evidence.top_partners(pairs, inter, 2).collect()
                  if r["gene"] in ("G", "Z"))
     assert top == [("G", 1, "A", 0.7), ("G", 2, "C", 0.7), ("Z", None, None, None)]
+
+
+def test_an_answer_quoted_in_the_reasoning_does_not_count(spark):
+    from pyspark.sql import functions as F
+    args = """{'reasoning': "first I thought 'answer': 'B', but", 'n': 3, 'answer': 'A'}"""
+    df = spark.createDataFrame([({"tool_name_0": "submit_answer", "tool_args_0": args},)], "t map<string,string>")
+    assert df.select(agents.last_submit_answer(F.col("t"))[1]).first()[0] == "A"

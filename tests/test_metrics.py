@@ -132,7 +132,7 @@ def test_budget_limit_is_inclusive_and_text_counts_zero(spark):
 def test_counts_with_spaces_and_signs(spark):
     df = spark.createDataFrame([(" 1,200",), (" +7 ",), ("-3",), (None,), ("9999999999999999999999",)], "c string")
     from effectlab.functions.columns import parse_count
-    assert [r[0] for r in df.select(parse_count("c")).collect()] == [0, 7, -3, 0, 0]
+    assert [r[0] for r in df.select(parse_count("c")).collect()] == [0, 7, -3, 0, 2**63 - 1]
 
 
 def test_over_budget_run_is_invalid(spark):
@@ -180,3 +180,9 @@ def test_score_buckets_are_monotone(spark):
     df = spark.createDataFrame([(v,) for v in vals], "s double")
     got = [r[0] for r in df.select(_score_bucket(F.col("s"))).collect()]
     assert got == sorted(got)
+
+
+def test_null_scores_rank_below_all_others(spark):
+    rows = [("a", True, None), ("a", True, 0.5), ("a", False, None), ("a", False, -9.0)]
+    got = metrics.auroc(spark.createDataFrame(rows, "g string, target boolean, score double"), ("g",)).first()
+    assert (got["positives"], got["negatives"], got["auroc"]) == (2, 2, (0.5 + 0 + 1 + 1) / 4)

@@ -77,3 +77,9 @@ def test_chat_records_start_with_the_tag(spark):
     assert roles == ["system", "user", "assistant"]
     assert got["P_G"]["messages"][2]["content"].startswith("<answer>A</answer>\n")
     assert "P" in got["P_G"]["messages"][1]["content"] and "G" in got["P_G"]["messages"][1]["content"]
+
+
+def test_fields_beside_doubled_braces_are_filled(spark):
+    df = spark.createDataFrame([('{{"p": {pert}}} {{gene}}', "A{{1}}", "B")], "body string, pert string, gene string")
+    c = {n: df[n] for n in df.columns}
+    assert df.select(prompts._render_format(c["body"], {"pert": c["pert"], "gene": c["gene"]})).first()[0] == '{"p": A{{1}}} {B}'

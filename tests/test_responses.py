@@ -36,10 +36,11 @@ def flat_of(spark, texts):
 
 
 @pytest.mark.parametrize("text,expected", [
-    ("A) Knockdown of X results in up-regulation of Y.", (1.0, 0.0)),
-    ("B) down-regulation", (0.0, 1.0)),
-    ("C) does not significantly affect", (0.0, 0.0)),
-    ("I don't know", (0.333, 0.333)),
+    ("Silencing P leaves more of Q: A)", (1.0, 0.0)),
+    ("expression is downregulated twofold", (0.0, 1.0)),
+    ("The loss of P does not impact Q.", (0.0, 0.0)),
+    ("This is not known to result in differential expression", (0.0, 0.0)),
+    ("Hard to say from these data", (0.333, 0.333)),
     ("It may increase. Final answer: b", (0.0, 1.0)),
     ("no significant increase", (0.333, 0.333)),
     ("Reasoning first.\nNo.", (0.0, 0.0)),
@@ -51,6 +52,14 @@ def test_free_text_cues(spark, text, expected):
     assert (row["prediction_up"], row["prediction_down"]) == expected
 
 
+@pytest.mark.parametrize("text,ok", [
+    ("{'choices': []}", False), ('{"choices": []} and more', False), ('{"choices": []}{"choices": []}', False), ('{"choices": []}, {}', False),
+    ('{"choices": []}', True), (' {"a": NaN, "b": -Infinity}\n', True), ("[]", False), ("null", False), ("{}", True), (None, False),
+])
+def test_only_one_whole_object_is_readable(spark, text, ok):
+    assert responses.parse_completions(log(spark, [text])).first()["parse_ok"] is ok
+
+
 def test_first_tag_wins_and_reasoning_comes_first(spark):
     lg = log(spark, [completion("<answer> a </answer> then <answer>B</answer>"),
                      completion("<answer>C</answer>", reasoning="format is <answer>A</answer>"),
