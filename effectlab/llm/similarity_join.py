@@ -254,12 +254,51 @@ def _links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         stands = F.min(F.struct(F.pmod(F.xxhash64("set_id", F.lit(turn)), F.lit(1 << turn)).alias("later"), (-F.col("usual")).alias("order"), "set_id", "root")).over(meeting)
         votes = rooted.withColumn("hub", stands).filter("root <> hub.root").groupBy("set_id", "hub.set_id").count().toDF("a", "b", "n")
         best = votes.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
+        if links is None:
+            best = hubs = stored(best, "hubs")
         found = _similar(best, sets, percent)
         links = stored(found if links is None else links.union(found), "links")
         roots = connected_components(links)
         rooted = rooted.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         rooted = stored(rooted.withColumns({"x": F.min("root").over(meeting), "y": F.max("root").over(meeting)})
                         .filter("x < y").select("key", "set_id", "usual", "root"), "open")
-    other = rooted.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    rest = rooted.withColumnRenamed("set_id", "a").join(other, "key").filter("root < root_b").select("a", "b").distinct()
+    # what is still apart: sets with one hub are told apart by their edits, all others are compared as they meet; sets whose
+    # hubs hang together all get the one that most of them have
+    families = connected_components(hubs)
+    most = hubs.groupBy("b").count().join(families.withColumnRenamed("node", "b"), "b", "left").groupBy(F.coalesce("root", "b").alias("root"))
+    most = most.agg(F.max(F.struct("count", "b")).alias("most")).select("root", F.col("most.b").alias("hub"))
+    families = families.union(families.select("root", "root")).distinct().join(most, "root").select(F.col("node").alias("set_id"), "hub")
+    rooted = rooted.join(families, "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id"))
+    rooted = stored(rooted.select("key", "set_id", "root", "hub"), "open")
+    mixed = rooted.withColumns({"x": F.min("hub").over(meeting), "y": F.max("hub").over(meeting)}).filter("x < y")
+    one, other = (mixed.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "root", "hub"))) for side in "ab")
+    rest = one.join(other, "key").filter("root_a < root_b and hub_a <> hub_b").select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+    rest = rest.union(_sharing_edits(rooted.select("set_id", "root", "hub").distinct(), sets, percent)).distinct()
     return links.union(_similar(rest, sets, percent))
+
+
+def _sharing_edits(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with the same hub that may be similar although they aren't connected.
+
+    A set's edits are the shingles that only it or only its hub has. Sets x and y differ by |X| + |Y| - 2 |X and Y| shingles,
+    where X and Y are their edits. Were both similar to the hub, they would be connected; so one is far from it and has
+    many edits (sets near a hub are paired with it here). To be similar nevertheless the two must have more than a certain number of edits in common. It is then enough to
+    look at each set's rarest edits, all but that number (a prefix filter).
+    """
+    ratio = (100 - percent) / (100 + percent)
+    both = nodes.join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    edits = F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles"))
+    both = both.select("hub", "set_id", "root", F.size("shingles").alias("size"), F.size("of_hub").alias("hub_size"), edits.alias("edits"))
+    both = both.withColumn("n", F.size("edits")).withColumn("far", F.col("n") > ratio * (F.col("size") + F.col("hub_size")) + 1e-6)
+    above = lambda bound: F.greatest(F.lit(1), F.floor(bound / 2 - 1e-6) + 1)  # the least whole number of common edits
+    both = both.withColumns({"to_near": F.col("n") + 1 - above(F.col("n") - ratio * (F.col("size") + F.col("hub_size"))),
+                             "to_far": F.col("n") + 1 - above(F.col("n") + ratio * (F.col("hub_size") - F.col("size")))})
+    each = both.select("hub", "set_id", "root", "far", "to_near", "to_far", F.explode("edits").alias("edit"))
+    each = each.withColumn("often", F.count("*").over(Window.partitionBy("hub", "edit")))
+    each = each.withColumn("rank", F.row_number().over(Window.partitionBy("set_id").orderBy("often", "edit"))).filter("often > 1")
+    each = stored(each.drop("often"), "edits")
+    one, other = (each.select("hub", "edit", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "root", "far", "rank", "to_near", "to_far"))) for side in "ab")
+    near = one.filter("far_a and rank_a <= to_near_a").join(other.filter("not far_b and rank_b <= to_far_b"), ["hub", "edit"])
+    far = one.filter("far_a and rank_a <= to_far_a").join(other.filter("far_b and rank_b <= to_far_b"), ["hub", "edit"]).filter("set_id_a < set_id_b")
+    pairs = near.union(far).filter("root_a <> root_b").select("set_id_a", "set_id_b").distinct()
+    return pairs.union(both.filter("not far and set_id <> hub").select("set_id", "hub"))
