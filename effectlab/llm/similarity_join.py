@@ -38,7 +38,7 @@ COMMON_SHARE, COMPARISON_COST = 0.5, 20
 #: For every so many differences a band has a segment to spare, so that a set can leave out a common listing.
 SPARE = 4
 #: How often sets are compared with one of those they meet, before all that are still apart are compared.
-TURNS = 3
+TURNS = 1
 
 
 @cache
