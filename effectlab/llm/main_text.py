@@ -1,16 +1,20 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-Regions that their element or class names as menus, notices, forms and the like are left out at once. The rest
-is cut into blocks. The first pass looks at each block by itself: mostly links is boilerplate, many stop words
+The visible text is cut into blocks. The first pass looks at each block by itself: mostly links is boilerplate, many stop words
 in enough text is main text, anything else stays open. In the second pass open blocks, which are mostly short, take the
 label of the nearest decided one; where both sides are as near, or nothing is decided, they are main text.
+
+Regions that their element or class names as menus, notices, forms and the like take no part in this, unless they hold the article:
+some pages stand in a form as a whole, or name the layout of a page and not what is in it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import partial
 from html import unescape
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,29 +29,43 @@ al como con del el ella en era es esta la las lo los más no o para pero por que
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|select|button|math|object|canvas"
 BOUNDS = frozenset("""address article aside blockquote body br dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
 head header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split()) - {"br"}
-CONTAINERS = frozenset("article aside blockquote details div dl fieldset figure footer form header main nav ol section table ul head".split())
-LEFT_OUT = frozenset("aside footer form head nav".split())
+CONTAINERS = frozenset("article aside blockquote details div dl fieldset figure footer form header main nav ol section table ul".split())
+LEFT_OUT = frozenset("aside footer form nav".split())
 #: Words in class, id or role that mark a region as no part of the article.
-NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|
-    newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+MARKS = frozenset("""ad ads advert advertisement advertisements advertising adverts banner breadcrumb breadcrumbs comment comments contentinfo cookie
+cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo promos promoted promotion promotions related respond share
+sharing sidebar skip social sponsor sponsored sponsors subscribe toolbar widget""".split())
+#: Words that may stand with them in one name, as in site-footer. With any other word the name can mean something else, like with-sidebar.
+BESIDE = frozenset("""area articles bar block body bottom box button buttons consent container form global header icons inner items left links list main
+media message mobile page panel post posts primary right secondary section site top widgets wrapper""".split())
 _TAG = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?][^>]*(?:>|$)|</[^>]*(?:>|$)", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+
 
+def _mark(attributes: dict[str, str]) -> str | None:
+    """The word by which class, id or role mark a region as no part of the article."""
+    for name in " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower().split():
+        words = [w for w in re.split(r"[\W\d_]+", name) if w]
+        if (marks := [w for w in words if w in MARKS]) and all(w in MARKS or w in BESIDE for w in words):
+            return marks[0]
+    return None
 
-def _blocks(html: str):
-    """Text and characters inside links of each block outside the left-out regions."""
-    open_, parts, linked, in_link, out = [], [], 0, False, 0
+
+def _blocks(html: str) -> list[tuple[str, int, list[str]]]:
+    """Each visible block's text, its characters inside links, and the marks of the regions around it that don't hold the article."""
+    open_, parts, linked, in_link, hidden = [], [], 0, False, 0  # open_: element, region (a list of its mark), whether hidden
+    blocks, articles = [], []
     end = 0
 
     def block():
         nonlocal parts, linked
-        text = " ".join(unescape("".join(parts)).split())
-        parts, links, linked = [], linked, 0
-        return (text, links) if text else None
+        if text := " ".join(unescape("".join(parts)).split()):
+            blocks.append((text, linked, [r for _, r, _ in open_ if r]))
+        parts, linked = [], 0
 
     for tag in _TAG.finditer(html):
-        if not out and tag.start() > end:
+        if not hidden and tag.start() > end:
             parts.append(html[end:tag.start()])
             linked += (tag.start() - end) * in_link
         end = tag.end()
@@ -59,27 +77,38 @@ def _blocks(html: str):
         if name not in BOUNDS:
             continue
         in_link = False
-        if done := block():
-            yield done
+        block()
         if name not in CONTAINERS:
             continue
         if tag[2]:
-            if name in (names := [n for n, _ in open_]):
+            if name in (names := [n for n, *_ in open_]):
                 last = len(names) - 1 - names[::-1].index(name)
-                out -= sum(left for _, left in open_[last:])
+                hidden -= sum(h for *_, h in open_[last:])
                 del open_[last:]
             continue
-        if name in ("article", "main") and all(n in ("head", "nav") for n, left in open_ if left):
-            open_, out = [(n, False) for n, _ in open_], 0  # a menu that was never closed ends here
-        named = " ".join(m.strip("\"'") for m in _NAMED.findall(tag[4] or ""))
-        inside = any(n in ("article", "main") for n, _ in open_)
-        left = name in LEFT_OUT or name == "header" and not inside or bool(name not in ("article", "main") and NAMES.search(named)) or bool(_HIDDEN.search(tag[4] or ""))
-        open_.append((name, left))
-        out += left
-    if not out:
+        attributes = {k.lower(): v.strip("\"'") for k, v in reversed(_ATTRIBUTE.findall(tag[4] or ""))}
+        unseen = attributes.get("hidden", "false").lower() != "false" or bool(_NO_DISPLAY.search(attributes.get("style", "")))
+        mark = _mark(attributes)
+        if name in ("article", "main"):
+            open_ = [(n, None if n == "nav" else r, h) for n, r, h in open_]  # a menu that was never closed ends here
+            around = [r for _, r, _ in open_ if r]
+            if name == "main" and not hidden and not unseen:
+                for region in around:
+                    region.clear()
+            elif not mark and not hidden and not unseen:
+                articles.append(around)
+            mark = None
+        elif name in LEFT_OUT or name == "header" and not any(n in ("article", "main") for n, *_ in open_):
+            mark = name
+        open_.append((name, [mark] if mark else None, unseen))
+        hidden += unseen
+    if not hidden:
         parts.append(html[end:])
-    if done := block():
-        yield done
+    block()
+    if all(any(around) for around in articles):  # else those in marked regions are comments or other pages' teasers
+        for region in (r for around in articles for r in around):
+            region.clear()
+    return [(text, links, [m for r in around for m in r]) for text, links, around in blocks]
 
 
 def _label(text: str, linked: int, most_links: float, least_stops: float, enough: int) -> bool | None:
@@ -90,17 +119,40 @@ def _label(text: str, linked: int, most_links: float, least_stops: float, enough
     return True if len(text) >= enough and sum(w in STOP_WORDS for w in words) >= least_stops * len(words) > 0 else None
 
 
-def main_text(html: str | None, most_links: float = 0.5, least_stops: float = 0.15, enough: int = 60) -> str:
-    """The main text of one page, a line for each block."""
-    blocks = list(_blocks(html or ""))
-    labels = [_label(*b, most_links, least_stops, enough) for b in blocks]
+def _in_article(blocks: list, labels: list, much: int) -> list[bool]:
+    """Whether each block is outside the marked regions, or in ones that hold more running text than there is outside."""
+    freed = set()
+    while True:
+        outside, inside = 0, Counter()
+        for (text, _, marks), label in zip(blocks, labels, strict=True):
+            if label:
+                left = set(marks) - freed
+                outside += len(text) * (not left)
+                inside.update(dict.fromkeys(left, len(text)))
+        most = max(inside.values(), default=0)
+        if most < much or most <= outside:
+            return [freed.issuperset(marks) for *_, marks in blocks]
+        freed |= {m for m, n in inside.items() if n == most}
+
+
+def main_text(html: str | None, most_links: float = 0.5, least_stops: float = 0.15, enough: int = 60, much: int = 250) -> str:
+    """The main text of one page, a line for each block.
+
+    Marked regions count like the rest of the page if those of one mark together have at least ``much`` characters of running text and
+    more than there is outside.
+    """
+    blocks = _blocks(html or "")
+    labels = [_label(text, links, most_links, least_stops, enough) for text, links, _ in blocks]
+    if any(marks for *_, marks in blocks):
+        kept = _in_article(blocks, labels, much)
+        blocks, labels = list(compress(blocks, kept)), list(compress(labels, kept))
     far = len(blocks) + 1
     ahead, after = [], (far, True)
     for label in reversed(labels):
         after = (0, label) if label is not None else (after[0] + 1, after[1])
         ahead.append(after)
     kept, before = [], (far, True)
-    for (text, _), label, after in zip(blocks, labels, reversed(ahead), strict=True):
+    for (text, *_), label, after in zip(blocks, labels, reversed(ahead), strict=True):
         before = (0, label) if label is not None else (before[0] + 1, before[1])
         if before[1] if before[0] < after[0] else after[1] if after[0] < before[0] else before[1] or after[1]:
             kept.append(text)

@@ -1,3 +1,5 @@
+import pytest
+
 from effectlab.llm.main_text import extract_main_text, main_text
 
 STORY = "This is the first paragraph of the story, and it is long enough to be told by its words."
@@ -22,6 +24,26 @@ def test_blocks_without_names():
     assert main_text(html) == f"Title\n{STORY}\nEnd"
 
 
+@pytest.mark.parametrize("start", ['div class="overflow-hidden"', 'section style="overflow:hidden"', 'div aria-hidden="false"', 'div class="content with-sidebar"',
+                                   'div class="elementor-widget"', 'div class="sidebar"', 'form id="page"', 'div class="page widget"'])
+def test_regions_that_hold_the_article(start):
+    end = f"</{start.split()[0]}>"
+    links = '<div class="menu"><a href="/">Home</a></div>'
+    assert main_text(_page(f"{links}<{start}><article><p>{STORY}</p></article>{end}")) == STORY
+    assert main_text(_page(f"{links}<{start}><main><p>{STORY}</p></main>{end}")) == STORY
+    text = f"<p>{STORY}</p>" * 4
+    assert main_text(_page(f"{links}<{start}><h1>Title</h1>{text}<div class='comments'>{text[:-100]}</div>{end}<p>{STORY}</p>")) == "\n".join(["Title", *[STORY] * 5])
+
+
+def test_regions_beside_the_article():
+    article, more = f"<article><p>{STORY}</p></article>", f"<p>{STORY} It is told again.</p>"
+    for start in ("div hidden", "div hidden=''", "div style='color:red; display: none'", "article hidden"):
+        assert main_text(_page(f"{article}<{start}>{more * 9}</{start.split()[0]}>")) == STORY
+    for name in ("site-footer", "comments-area", "cookie-notice", "widget widget-2", "related-posts"):
+        assert main_text(_page(f"{article}<div class='{name}'><article>{more}</article></div>")) == STORY
+    assert main_text(f"<html><head><title>T</title><body><p>{STORY}</p>") == STORY
+
+
 def test_damaged_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a href='x'>only") == main_text("<") .strip("<") == ""
     assert main_text("plain text, 1 < 2 &am") == "plain text, 1 < 2 &am"
