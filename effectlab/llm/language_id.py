@@ -33,7 +33,7 @@ class Model(NamedTuple):
 
 @cache
 def _letters() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(1 << 16)])
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def _grams(texts: list[str | None]):
@@ -46,7 +46,7 @@ def _grams(texts: list[str | None]):
             total += len(slice_[-1])
             at += 1
         chars = np.frombuffer("".join(f" {t} " for t in slice_).encode("utf-32-le", "replace"), np.uint32)
-        letter = _letters()[np.minimum(chars, 0xFFFF)] | (chars > 0xFFFF)
+        letter = _letters()[chars]
         starts = np.concatenate([[0], np.cumsum([len(t) + 2 for t in slice_])])
         yield np.where(letter, chars, 32).astype(np.uint64), letter, starts
 

@@ -26,6 +26,13 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_signs_above_the_basic_plane(spark):
+    model = train(spark.createDataFrame([(t, lang) for _, t, lang in _documents(100)], "text string, lang string"))
+    rows = [(1, "🙂🙃 12 👍!"), (2, "🙂"), (3, "𠀀𠀁")]  # the last has letters
+    got = {r["doc_id"]: r for r in predict(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert [(got[i]["lang_pred"], got[i]["score"]) for i in (1, 2)] == [("und", 0.0)] * 2 and got[3]["lang_pred"] != "und"
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert train(df) is None
