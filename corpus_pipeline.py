@@ -26,8 +26,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_leaked")).distinct(), F.expr("doc_id <=> _leaked"), "left_anti")
+    # ids may be null or repeated, so a row is known by its id and its text
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    leaks = decontamination.leaked_items(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaked = leaks.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text").alias("_text")).distinct()
+    return docs.join(leaked, F.expr("doc_id <=> _id AND xxhash64(text) = _text"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
