@@ -107,11 +107,12 @@ def train(documents: DataFrame, ratings: DataFrame, most: int = 20_000, rounds:
     """Learn from ``ratings (doc_id, grade)`` of ``documents (doc_id, text)``; None if no grade above 0 is left.
 
     ``most`` bounds how many rated ids are used: those with the least hash. Ratings with a null take no part; of several for one id
-    the lowest counts.
+    the lowest counts, and of several documents the one whose text has the least hash.
     """
     rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy(F.col("doc_id").alias("rated")).agg(F.min("grade").cast("int").alias("grade"))
     sample = rated.orderBy(F.xxhash64("rated"), "rated").limit(most)
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("rated"))
+    rows = rows.groupBy("rated", "grade").agg(F.min_by("text", F.when(F.col("text").isNotNull(), F.xxhash64("text"))).alias("text"))
     rows = rows.select("grade", "text").mapInArrow(_vectors, "grade int, features array<int>").toArrow()
     found = list(zip(rows["grade"].to_pylist(), (np.array(f.as_py()) for f in rows["features"]), strict=True))
     found.sort(key=lambda r: (r[0], len(r[1]), r[1].tolist()))

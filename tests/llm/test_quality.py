@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from effectlab.llm.quality import grade, keep_good, ratings_from_labels, train
 
 
@@ -31,6 +33,14 @@ def test_grades_of_unseen_documents(spark):
     assert grade(odd, model).count() == 3 and grade(odd.limit(0), model).count() == 0
 
 
+def test_a_repeated_document_is_learned_once(spark):
+    rows = list(_documents(200))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    ratings = spark.createDataFrame([(i, g) for i, _, g in rows], "doc_id long, grade int")
+    once, often = train(docs, ratings), train(docs.union(docs.filter("doc_id < 3").crossJoin(spark.range(300)).drop("id")), ratings)
+    assert all(np.array_equal(a, b) for a, b in zip(once, often, strict=True))
+
+
 def test_without_ratings_all_is_kept(spark):
     docs = spark.createDataFrame([(1, "a"), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None, 0), (2, 1, 0)], "doc_id long, quality int, toxic int")
