@@ -124,16 +124,22 @@ def _learn(rows: list, idf: np.ndarray, rounds: int, rate: float, l1: float, l2:
     return Model(languages, (w[:-1] * idf[:, None] * SCALE).astype(np.float32), w[-1], float(temperature))
 
 
+def _sample(documents: DataFrame, per_language: int) -> DataFrame:
+    """Different texts of each language, those with the least hashes; only the chosen texts are moved, not all."""
+    hashed = documents.select("lang", "text", F.xxhash64("text").alias("_hash"))
+    ranked = Window.partitionBy("lang").orderBy("_hash")
+    chosen = hashed.select("lang", "_hash").distinct().withColumn("_n", F.row_number().over(ranked)).filter(F.col("_n") <= per_language)
+    return hashed.join(F.broadcast(chosen.drop("_n")), ["lang", "_hash"], "left_semi").select("lang", "text").distinct()
+
+
 def train(documents: DataFrame, per_language: int = 500, rounds: int = 3, rate: float = 0.5, l1: float = 0.05, l2: float = 0.01) -> Model | None:
     """Learn from ``documents (text, lang)``; rows without either take no part. None if no row is left.
 
-    ``per_language`` bounds the sample for the weights; the documents with the least hash of their text are taken. Document
+    ``per_language`` bounds the sample for the weights; the different texts with the least hash are taken. Document
     frequencies cover all rows. At most a row for each feature and each sampled document comes to the driver.
     """
     documents = documents.select("text", F.col("lang").cast("string").alias("lang")).dropna()
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = documents.withColumn("_n", F.row_number().over(chosen)).filter(F.col("_n") <= per_language).drop("_n")
-    sample = sample.select("lang", "text").mapInArrow(_vectors, "lang string, features array<int>, shares array<float>").toArrow()
+    sample = _sample(documents, per_language).mapInArrow(_vectors, "lang string, features array<int>, shares array<float>").toArrow()
     if not sample.num_rows:
         return None
     counts = documents.select("text").mapInArrow(_document_counts, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()

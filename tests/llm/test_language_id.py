@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from effectlab.llm.language_id import held_out_languages, predict, train
+from effectlab.llm.language_id import _sample, held_out_languages, predict, train
 
 WORDS = {"en": "the of and that with this from which there their", "de": "der die und nicht schön eine über werden auch zwischen",
          "fr": "le la et que dans être était avec où français", "ru": "и в не на что быть этот который очень все"}
@@ -33,6 +33,12 @@ def test_signs_above_the_basic_plane(spark):
     assert [(got[i]["lang_pred"], got[i]["score"]) for i in (1, 2)] == [("und", 0.0)] * 2 and got[3]["lang_pred"] != "und"
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    rows = [(f"text {i}", lang) for i in range(40) for lang in "ab"] * 20
+    got = _sample(spark.createDataFrame(rows, "text string, lang string").repartition(3), 30).collect()
+    assert len(got) == len(set(got)) == 60 and {r["lang"] for r in got} == {"a", "b"}
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert train(df) is None
