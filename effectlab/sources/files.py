@@ -9,8 +9,11 @@ from effectlab.sources.tables import require_columns
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with a header; multi-line and quoted cells are escaped by doubling quotes, spaces kept."""
-    out = df.coalesce(1) if single_file else df
+    """CSV with a header; multi-line and quoted cells are escaped by doubling quotes, spaces kept.
+
+    For a single file only the finished rows go to one task; they are computed in as many as without it.
+    """
+    out = df.repartition(1) if single_file else df
     (out.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
