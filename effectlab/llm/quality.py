@@ -69,23 +69,24 @@ def _batches(batches):
 
 def _vectors(batches):
     for batch, features, rows in _batches(batches):
-        yield pa.RecordBatch.from_arrays([batch["grade"], pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(features.astype(np.int32)))],
-                                         ["grade", "features"])
+        yield pa.RecordBatch.from_arrays([batch["place"], batch["grade"], pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(features.astype(np.int32)))],
+                                         ["place", "grade", "features"])
 
 
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _learn(rows: list, rounds: int, rate: float, l1: float) -> Model:
-    top = max(grade for grade, _ in rows)
-    reached = np.array([np.mean([g >= k for g, _ in rows]) for k in range(1, top + 1)])
+def _learn(grades: np.ndarray, features: np.ndarray, rows: np.ndarray, rounds: int, rate: float, l1: float) -> Model:
+    """``features`` holds all texts' features in a row; text i has those from ``rows[i]`` to ``rows[i + 1]``."""
+    top = int(grades.max())
+    reached = np.array([np.mean(grades >= k) for k in range(1, top + 1)])
     thresholds = -np.log(np.clip(reached, 1e-3, 1 - 1e-3) / (1 - np.clip(reached, 1e-3, 1 - 1e-3)))
     z, squares = np.zeros(1 << BITS), np.zeros(1 << BITS)
     weights = lambda at: np.where(np.abs(z[at]) <= l1, 0.0, (np.sign(z[at]) * l1 - z[at]) * rate / (1 + np.sqrt(squares[at])))
     for turn in range(rounds):
-        for i in np.random.default_rng(turn).permutation(len(rows)):
-            grade, at = rows[i]
+        for i in np.random.default_rng(turn).permutation(len(grades)):
+            grade, at = int(grades[i]), features[rows[i]:rows[i + 1]]
             w = weights(at)
             tail = np.concatenate([[1.0], _sigmoid(w.sum() - thresholds), [0.0]])  # P(grade >= k)
             # of -log(P(>= grade) - P(> grade)): each side's slope is p (1 - p) over the difference
@@ -113,10 +114,12 @@ def train(documents: DataFrame, ratings: DataFrame, most: int = 20_000, rounds:
     sample = rated.orderBy(F.xxhash64("rated"), "rated").limit(most)
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("rated"))
     rows = rows.groupBy("rated", "grade").agg(F.min_by("text", F.when(F.col("text").isNotNull(), F.xxhash64("text"))).alias("text"))
-    rows = rows.select("grade", "text").mapInArrow(_vectors, "grade int, features array<int>").toArrow()
-    found = list(zip(rows["grade"].to_pylist(), (np.array(f.as_py()) for f in rows["features"]), strict=True))
-    found.sort(key=lambda r: (r[0], len(r[1]), r[1].tolist()))
-    return _learn(found, rounds, rate, l1) if any(g > 0 for g, _ in found) else None
+    rows = rows.select(F.xxhash64("rated").alias("place"), "grade", "text").mapInArrow(_vectors, "place long, grade int, features array<int>").toArrow()
+    rows = rows.sort_by("place").combine_chunks()
+    grades, vectors = rows["grade"].to_numpy(), rows["features"].combine_chunks()
+    if not (grades > 0).any():
+        return None
+    return _learn(grades, vectors.values.to_numpy(), vectors.offsets.to_numpy(), rounds, rate, l1)
 
 
 def _predict(batches, model):
