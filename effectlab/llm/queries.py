@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.llm import archives, decontamination, language_id, main_text, neighbours, packing, quality, secret_scan, similarity_join, url_filter
+from effectlab.llm import archives, decontamination, language_id, main_text, neighbours, packing, quality, secret_scan, similarity_join, token_files, url_filter
 
 URL_RULES = (
     url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "example.net", "/en/"),
@@ -81,3 +81,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to archives and read back."""
     return archives.archive_round_trip(_table(spark, folder, "pages"))
+
+
+def written_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to token files for a trainer that reads any token directly, and read back."""
+    return token_files.token_round_trip(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -41,6 +41,12 @@ class WordHasher:
         self._up = _powers(_STEP, BLOCK_BYTES + 1)
         self._down = _powers(_UNSTEP, BLOCK_BYTES + 1)
 
+    def powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``n`` powers and their inverses."""
+        if n > len(self._up):
+            self._up, self._down = _powers(_STEP, n), _powers(_UNSTEP, n)
+        return self._up[:n], self._down[:n]
+
     def _blocks(self, data: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int]]:
         """Cut ``data`` near every megabyte, never inside a word."""
         start, n = 0, len(data)
@@ -75,9 +81,8 @@ class WordHasher:
             at = self.starts(part, edges[np.searchsorted(edges, a):np.searchsorted(edges, b)] - a)
             if not len(at):
                 continue
-            if b - a >= len(self._up):
-                self._up, self._down = _powers(_STEP, b - a + 1), _powers(_UNSTEP, b - a + 1)
-            hashes.append(np.add.reduceat(self.values[part] * self._up[:b - a], at) * self._down[at])
+            up, down = self.powers(b - a)
+            hashes.append(np.add.reduceat(self.values[part] * up, at) * down[at])
             starts.append(at + a)
         words = np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
         at = np.concatenate(starts) if starts else np.empty(0, np.int64)
