@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from effectlab.llm.storage import stored
 
 
-def ordered(df: DataFrame, *order: str) -> DataFrame:
-    """Write ``df`` in ascending order of its columns ``order`` (nulls first) and add ``row``, a number that rises with it.
+def ordered(df: DataFrame, *order: str, then: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` in ascending order of its columns ``order`` (nulls first) and ``then``; add ``row``, a number that rises with it.
 
-    The rows are dealt out by ranges, so a group that comes first in ``order`` spreads over as many tasks as it needs. The upper 31 bits
+    The rows are dealt out by ranges of ``order``, so a group that comes first in ``order`` spreads over as many tasks as it needs. The upper 31 bits
     of ``row`` are the number of the range; within a range the numbers have no gaps.
     """
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order, *then)
     return stored(ranges.withColumn("row", F.monotonically_increasing_id()), "ordered")
 
 
