@@ -56,6 +56,11 @@ def _latest(df: DataFrame, keys, order=("measured_at", "loaded_at", "effect_id")
                       *([count_col] if count_col else []))
 
 
+def good_effects(raw: DataFrame) -> DataFrame:
+    """The usable effect rows with normalised symbols, re-delivered copies included."""
+    return _normalised(raw).filter(quarantine_reason().isNull())
+
+
 def ingest_screen_effects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean raw effect rows: (kept, quarantined).
 

@@ -19,15 +19,22 @@ from effectlab.sources.store import append_rows, merge_latest, read_appended, re
 from effectlab.sources.tables import TABLE_COLUMNS, require_columns
 
 
+EFFECT_KEYS = ["screen_id", "pert", "gene"]
+
+
 def ingest_screen_effects_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Clean effect rows into ``out_dir/effects`` (merged by key) and ``out_dir/quarantine``.
+    """Clean effect rows into ``out_dir/effects`` (merged by key over all loads) and ``out_dir/quarantine`` (of this load).
 
     Returns a one-row report: rows read, repeated, quarantined and kept.
     """
     require_columns(raw, TABLE_COLUMNS["screen_effects"], "screen_effects")
     kept, bad = datasets.ingest_screen_effects(raw)
-    merged = merge_latest(spark, kept, f"{out_dir}/effects", ["screen_id", "pert", "gene"],
-                          ["measured_at", "loaded_at", "effect_id"])
+    # a key's versions may come in different loads, so their ids are kept
+    append_rows(datasets.good_effects(raw).select(*EFFECT_KEYS, "effect_id").distinct(), f"{out_dir}/effect_ids")
+    versions = read_appended(spark, f"{out_dir}/effect_ids").groupBy(*EFFECT_KEYS).agg(F.count_distinct("effect_id").alias("n_versions"))
+    merge_latest(spark, kept.drop("n_versions"), f"{out_dir}/latest_effects", EFFECT_KEYS, ["measured_at", "loaded_at", "effect_id"])
+    write_version(read_current(spark, f"{out_dir}/latest_effects").join(versions, EFFECT_KEYS).select(*kept.columns), f"{out_dir}/effects")
+    merged = read_current(spark, f"{out_dir}/effects")
     write_version(bad, f"{out_dir}/quarantine")
     counts = raw.agg(F.count("*").alias("rows_read"), F.count_distinct("effect_id").alias("_distinct"))
     n_bad = read_current(spark, f"{out_dir}/quarantine").agg(F.count("*")).scalar()
@@ -73,10 +80,10 @@ def write_chat_records(records: DataFrame, path: str) -> None:
 def track_a_inference_run(spark: SparkSession, questions: DataFrame, overrides: DataFrame, templates: DataFrame,
                           store_path: str, model_factory: Callable, run_id: str, seeds=inference.DEFAULT_SEEDS,
                           template_id: int = 1, max_retries: int = 2, backoff=(1.0, 2.0),
-                          partitions: int = 16, writes: int = 4) -> DataFrame:
+                          partitions: int = 16, every: int = 4) -> DataFrame:
     """Resolve prompts, expand seeds, skip finished requests, call the model and append responses.
 
-    The responses are appended in ``writes`` parts, so a run that breaks off keeps those that were finished.
+    Each task saves its answers after ``every`` calls, so a run that breaks off loses no more than those.
     Stopping and calling again resumes: requests with a stored successful response are skipped, and
     failed ones are retried with their attempt numbers continued. Returns the run's stored log.
     """
@@ -88,12 +95,10 @@ def track_a_inference_run(spark: SparkSession, questions: DataFrame, overrides:
     pending = inference.pending_requests(requests, stored, run_id)
     todo = pending.join(requests.select("id", "seed", "prompt"), ["id", "seed"])
     todo = materialize(todo)
-    for part in range(writes):
-        some = todo.filter(F.pmod(F.xxhash64("id", "seed"), F.lit(writes)) == part)
-        append_rows(inference.batch_infer(some, model_factory, max_retries=max_retries, backoff=backoff,
-                                          partitions=partitions), store_path)
-    return read_appended(spark, store_path, inference.RESPONSE_SCHEMA).filter(F.col("run_id") == run_id) \
-        .dropDuplicates(["response_id"])
+    inference.infer_into(todo, store_path, model_factory, max_retries, backoff, partitions, every)
+    log = read_appended(spark, store_path, inference.RESPONSE_SCHEMA)
+    log = spark.createDataFrame([], inference.RESPONSE_SCHEMA) if log is None else log
+    return log.filter(F.col("run_id") == run_id).dropDuplicates(["response_id"])
 
 
 def track_a_submission_job(questions: DataFrame, model_responses: DataFrame, solution: DataFrame, run_id: str,

@@ -2,21 +2,20 @@
 
 * An append-only table is a folder that only ever receives new files (``append_rows``); readers
   de-duplicate by key.
-* A versioned table is a folder of ``table_snapshot=...`` sub-folders; each write adds a complete new
-  version and readers take the newest one. Replacing a table is therefore adding a version, so a
-  failed or repeated write never destroys the previous state.
+* A versioned table has a folder for each version below ``data`` and a list of them in ``versions``. A
+  write adds a complete version and then its line in the list, with a number above all earlier ones, and readers
+  take the version with the highest number. A write that breaks off leaves no line, so the previous state stays in force.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-VERSION_COL = "table_snapshot"
+VERSIONS_SCHEMA = "version long, name string"
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -33,30 +32,26 @@ def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-def new_version_name(batch: int | None = None) -> str:
-    stamp = f"{batch:012d}" if batch is not None else time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{stamp}-{uuid.uuid4().hex[:12]}"
+def _last_version(spark: SparkSession, path: str):
+    """Number and name of the version in force, or None. Of two writers that took one number, the later name counts."""
+    listed = read_appended(spark, f"{path.rstrip('/')}/versions", VERSIONS_SCHEMA)
+    return None if listed is None else listed.orderBy(F.desc("version"), F.desc("name")).first()
 
 
-def write_version(df: DataFrame, path: str, batch: int | None = None) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``; return the version name."""
-    name = new_version_name(batch)
-    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{VERSION_COL}={name}")
-    return name
+def write_version(df: DataFrame, path: str) -> int:
+    """Write ``df``, which may be empty, as the new complete version of the table at ``path``; return its number."""
+    spark, path, name = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/data/{name}")
+    last = _last_version(spark, path)
+    number = last["version"] + 1 if last else 1
+    append_rows(spark.createDataFrame([(number, name)], VERSIONS_SCHEMA).coalesce(1), f"{path}/versions")
+    return number
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest version of the table at ``path``, or None when it has none."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if VERSION_COL not in df.columns:
-        return None
-    latest = df.agg(F.max(VERSION_COL)).first()[0]
-    if latest is None:
-        return None
-    return df.filter(F.col(VERSION_COL) == latest).drop(VERSION_COL)
+    last = _last_version(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/data/{last['name']}") if last else None
 
 
 def merge_latest(spark: SparkSession, new_rows: DataFrame, path: str, keys, order_cols) -> DataFrame:

@@ -1,10 +1,11 @@
 """The current response per (run_id, id, seed), kept up to date while call logs arrive.
 
-Arriving files are read as a stream. Repeated response ids are dropped with streaming de-duplication,
+Arriving files are read as a stream. Repeated response ids are dropped with streaming de-duplication, and
 the choice of the current response is a streaming aggregate (the same max-over-struct as the batch
-job), and every micro-batch upserts the changed keys into a versioned table. The stream's checkpoint
-holds the de-duplication and aggregate state, so a restart neither loses nor double-counts rows, and
-a repeated upsert of the same batch writes the same table again.
+job). Both keep their state in RocksDB, on disk and not in the executors' memory. A micro-batch appends only the keys that it
+changed; readers take each key's last change. ``compact`` puts the changes so far into one table from time to time, apart from
+the stream. The stream's checkpoint holds its state, so a restart neither loses nor double-counts rows, and a batch that is
+repeated adds the same changes again, which readers count once.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.sources.store import read_current, write_version
+from effectlab.sources.store import read_appended, read_current, write_version
 
 LOG_SCHEMA = ("response_id bigint, run_id string, id string, seed int, attempt int, requested_at timestamp, "
               "call_ok boolean, http_status int, completion string, error string")
 KEYS = ("run_id", "id", "seed")
 CURRENT_COLUMNS = ("run_id", "id", "seed", "response_id", "attempts", "ok", "completion", "requested_at")
+CHANGES_SCHEMA = ("run_id string, id string, seed int, response_id bigint, attempts bigint, ok boolean, completion string, "
+                  "requested_at timestamp, batch bigint")
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def current_responses_stream(logs: DataFrame) -> DataFrame:
@@ -30,19 +34,36 @@ def current_responses_stream(logs: DataFrame) -> DataFrame:
         F.col("_b.completion").alias("completion"), F.col("_b.requested_at").alias("requested_at"))
 
 
-def _upsert(table_path: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, table_path)
-        changed = batch.select(*CURRENT_COLUMNS)
-        if current is None:
-            merged = changed
-        else:
-            merged = current.join(changed.select(*KEYS), list(KEYS), "left_anti").unionByName(changed)
-        write_version(merged, table_path, batch=batch_id)
+def _add_changes(table_path: str):
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select(*CURRENT_COLUMNS).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rows.write.mode("append").partitionBy("batch").parquet(f"{table_path}/changes")
     return apply
 
 
+def _last_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Each key's last change with its ``batch``: from the compacted table and the changes since then."""
+    compacted, changes = read_current(spark, f"{table_path}/compacted"), read_appended(spark, f"{table_path}/changes", CHANGES_SCHEMA)
+    if changes is None:
+        changes = spark.createDataFrame([], CHANGES_SCHEMA)
+    if compacted is not None:
+        done = compacted.agg(F.max("batch")).first()[0]
+        changes = compacted.unionByName(changes if done is None else changes.filter(F.col("batch") > done))
+    payload = [c for c in CURRENT_COLUMNS if c not in KEYS]
+    last = changes.groupBy(*KEYS).agg(F.max(F.struct("batch", "attempts", *(c for c in payload if c != "attempts"))).alias("_b"))
+    return last.select(*KEYS, *(F.col("_b")[c].alias(c) for c in payload), F.col("_b.batch").alias("batch"))
+
+
+def current_responses(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table as of the last finished micro-batch."""
+    return _last_changes(spark, table_path).select(*CURRENT_COLUMNS)
+
+
+def compact(spark: SparkSession, table_path: str) -> None:
+    """Write the current table as a new version, from which readers go on. It may run while the stream is stopped or between batches."""
+    write_version(_last_changes(spark, table_path), f"{table_path}/compacted")
+
+
 def run_latest_responses_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_dir: str,
                                 max_files_per_trigger: int | None = None, schema: str = LOG_SCHEMA) -> DataFrame:
     """Process every log file under ``source_dir`` that is not processed yet, then stop.
@@ -54,8 +75,14 @@ def run_latest_responses_stream(spark: SparkSession, source_dir: str, table_path
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     logs = reader.parquet(source_dir).select(*[f.split(" ")[0] for f in schema.split(", ")])
-    query = (current_responses_stream(logs).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(_upsert(table_path)).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_current(spark, table_path)
+    name, rocksdb = STATE_STORE
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, rocksdb)  # a query takes the session's setting when it starts
+    try:
+        query = (current_responses_stream(logs).writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(_add_changes(table_path)).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+    return current_responses(spark, table_path)

@@ -90,7 +90,7 @@ def test_a_broken_run_keeps_what_was_finished(spark, scratch):
     templates = spark.createDataFrame([(1, "format", "{pert} and {gene}", dt.datetime(2024, 1, 1))],
                                       "template_id bigint, dialect string, body string, updated_at timestamp")
     run = lambda factory: jobs.track_a_inference_run(spark, questions, overrides, templates, f"{scratch}/responses", factory, "run-1",
-                                                     seeds=(42,), max_retries=0, backoff=(0.0,), writes=12, partitions=3)
+                                                     seeds=(42,), max_retries=0, backoff=(0.0,), partitions=3, every=1)
     with pytest.raises(Exception):
         run(dying_model_factory)
     kept = {r["response_id"] for r in spark.read.parquet(f"{scratch}/responses").collect()}

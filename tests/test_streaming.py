@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from effectlab.operators.responses import latest_responses
-from effectlab.streaming.latest import LOG_SCHEMA, run_latest_responses_stream
+from effectlab.streaming.latest import LOG_SCHEMA, compact, current_responses, run_latest_responses_stream
 
 
 def test_stream_matches_batch_after_restarts(spark, scratch):
@@ -25,3 +25,13 @@ def test_stream_matches_batch_after_restarts(spark, scratch):
     cols = want.columns
     assert sorted(current.select(*cols).collect()) == sorted(want.collect())
     assert sorted(again.select(*cols).collect()) == sorted(want.collect())
+    # each micro-batch wrote only the keys that it changed
+    changes = spark.read.parquet(f"{scratch}/current/changes")
+    new = log.filter(F.pmod(F.col("response_id") * 7 + F.col("seed"), F.lit(3)) == 1).select("run_id", "id", "seed").distinct()
+    assert changes.filter(changes["batch"] == changes.agg(F.max("batch")).first()[0]).count() == new.count()
+    compact(spark, f"{scratch}/current")
+    assert sorted(current_responses(spark, f"{scratch}/current").select(*cols).collect()) == sorted(want.collect())
+    late = log.limit(1).withColumns({"response_id": F.lit(999).cast("bigint"), "requested_at": F.lit(base + dt.timedelta(days=1)), "call_ok": F.lit(True), "completion": F.lit("{}")})
+    late.write.mode("append").parquet(source)
+    last = run_latest_responses_stream(spark, source, f"{scratch}/current", f"{scratch}/checkpoint")
+    assert sorted(last.select(*cols).collect()) == sorted(latest_responses(log.union(late)).collect())
