@@ -74,6 +74,27 @@ def leaderboard(solution: DataFrame, submissions: DataFrame, usage: str = "Priva
                          F.coalesce("tool_calls", zero).alias("tool_calls"))
 
 
+def final_standings(solution: DataFrame, submissions: DataFrame) -> DataFrame:
+    """All runs of a final scoring: scores and ranks of those that are valid on both parts, and why the others are not.
+
+    The error is that of the Public part, or else of the Private one. Runs with one score share a rank; tokens and tool calls don't affect it.
+    """
+    scores = metrics.score_submission(solution, submissions)
+    part = lambda usage: F.max(F.when(F.col("usage") == usage, F.struct("valid", "score", "error"))).alias(usage)
+    parts = scores.groupBy("run_id").agg(part("Public"), part("Private"))
+    counted = metrics.submission_rows_once(submissions).join(solution.select("id").distinct().withColumn("_known", F.lit(True)), "id", "left")
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("_known"), parse_count(c))), F.lit(0)).cast("bigint")
+    spent = counted.groupBy("run_id").agg(F.max("track").alias("track"), total("tokens_used").alias("tokens_used"), total("num_tool_calls").alias("tool_calls"))
+    accepted = F.coalesce(F.col("Public.valid") & F.col("Private.valid"), F.lit(False))
+    rows = spent.join(parts, "run_id", "left").withColumns({
+        "accepted": accepted, "error": F.when(~accepted, F.coalesce("Public.error", "Private.error", F.lit("missing_part"))),
+        "public_score": F.when(accepted, F.col("Public.score")), "private_score": F.when(accepted, F.col("Private.score"))})
+    # a row per run; those without a score come last and take no rank
+    rank = lambda score: F.when(F.col("accepted"), F.rank().over(Window.orderBy(F.desc_nulls_last(score)))).cast("int")
+    return rows.select("run_id", "track", "accepted", "error", "public_score", "private_score", rank("public_score").alias("public_rank"),
+                       rank("private_score").alias("private_rank"), "tokens_used", "tool_calls")
+
+
 HISTORY_SCHEMA = "version string, run_id string, usage string, score double, de_auroc double, dir_auroc double, notes string"
 
 

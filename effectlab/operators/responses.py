@@ -55,19 +55,25 @@ def _content_from_parts(parts: Column) -> Column:
     return F.array_join(F.filter(texts, lambda t: t.isNotNull()), "\n")
 
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def holds_one_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; the numbers NaN, Infinity and -Infinity are allowed."""
+    # inside brackets, text after the object makes the whole unreadable instead of being passed over
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    return F.coalesce((F.size(one) == 1) & F.get(one, 0).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
+
+
 def parse_completions(responses: DataFrame, text_col: str = "completion") -> DataFrame:
     """Add the flattened completion fields and ``_lp`` (the first choice's token log-probabilities).
 
     parse_ok is false when the text is null or not a JSON object; the derived fields are then null.
     """
-    # inside brackets, text after the object makes the whole unreadable instead of being passed over
-    strict = {"allowSingleQuotes": "false"}
-    listed = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
-    one = F.from_json(listed, "array<map<string,string>>", strict)
-    staged = responses.withColumn("_one", F.coalesce((F.size(one) == 1) & F.get(one, 0).isNotNull() & F.col(text_col).rlike(r"\}\s*$"), F.lit(False)))
+    staged = responses.withColumn("_one", holds_one_object(F.col(text_col)))
     text = F.when(F.col("_one"), F.col(text_col))
-    staged = staged.withColumns({"_doc": F.from_json(text, COMPLETION_SCHEMA, strict),
-                                 "_parts": F.from_json(F.when(F.rlike(text, F.lit(r'"content"\s*:\s*\[')), text), CONTENT_PARTS_SCHEMA, strict)})
+    staged = staged.withColumns({"_doc": F.from_json(text, COMPLETION_SCHEMA, STRICT_JSON),
+                                 "_parts": F.from_json(F.when(F.rlike(text, F.lit(r'"content"\s*:\s*\[')), text), CONTENT_PARTS_SCHEMA, STRICT_JSON)})
     is_obj, doc, parts = F.col("_one"), F.col("_doc"), F.col("_parts")
     choice = F.get(doc["choices"], 0)
     parts_list = F.get(parts["choices"], 0)["message"]["content"]
@@ -230,8 +236,8 @@ def normalize_predictions(fenced: DataFrame) -> DataFrame:
 
 # ---- log-probabilities ---------------------------------------------------------------------------
 
-# A NaN or infinite "logprob" value, bare or written as a quoted string.
-_NONFINITE_LOGPROB = r'("logprob"\s*:\s*)(?:"[+-]?(?:Infinity|NaN)"|[+-]?(?:Infinity|NaN)(?![A-Za-z0-9_]))'
+# A NaN or infinite "logprob" value, bare or written as a string of exactly that text.
+_NONFINITE_LOGPROB = r'("logprob"\s*:\s*)("?)(?:-?Infinity|NaN)\2(?![A-Za-z0-9_"])'
 
 
 def sanitize_logprobs(model_responses: DataFrame) -> DataFrame:
@@ -242,7 +248,7 @@ def sanitize_logprobs(model_responses: DataFrame) -> DataFrame:
     "NaN", "Infinity" or "-Infinity" are read as those numbers by JSON readers and are replaced too.
     """
     rows = responses_once(model_responses).filter(F.col("call_ok"))
-    rows = rows.filter(F.from_json("completion", "map<string,string>").isNotNull())
+    rows = rows.filter(holds_one_object(F.col("completion")))
     n = F.size(F.regexp_extract_all("completion", F.lit(_NONFINITE_LOGPROB), 0))
     return rows.select("response_id", n.cast("bigint").alias("n_replaced"),
                        F.regexp_replace("completion", _NONFINITE_LOGPROB, r"$1-9999").alias("completion"))
@@ -290,19 +296,19 @@ def _letter_value(alts: Column, letter: str, mode: str) -> Column:
     return F.when(v.isNull(), F.lit(None).cast("double")).when(finite, v).otherwise(F.lit(SANITIZED_LOGPROB))
 
 
-def logprob_predictions(parsed: DataFrame, mode: str = "strict") -> DataFrame:
+def logprob_predictions(parsed: DataFrame, mode: str = "strict", keep: tuple[str, ...] = ()) -> DataFrame:
     """Class probabilities from the alternatives of the answer-letter token.
 
     ``strict``: an alternative counts for a letter when it is the letter or '>' plus the letter; the
     first wins. ``loose``: any alternative ending in the letter counts; the last wins. A letter not
     found gets the lowest found value minus 20, then a softmax. Without a tag or any letter the
-    answer-tag prediction is used (source 'fallback').
+    answer-tag prediction is used (source 'fallback'). Columns named in ``keep`` come along.
     """
     if mode not in ("strict", "loose"):
         raise ValueError("mode must be 'strict' or 'loose'")
     idx = _answer_token_index(F.col("_lp"))
     staged = parsed.withColumn("_idx", idx).select(
-        "response_id", "reasoning", "content",
+        "response_id", "reasoning", "content", *(F.col(c).alias(f"_keep_{c}") for c in keep),
         *[_letter_value(F.when(F.col("_idx").isNotNull(), F.coalesce(F.get(F.col("_lp"), F.col("_idx"))["top_logprobs"],
                                                                         F.array().cast("array<struct<token:string,logprob:double>>"))),
                         L, mode).alias(f"_{L}") for L in "ABC"])
@@ -320,7 +326,7 @@ def logprob_predictions(parsed: DataFrame, mode: str = "strict") -> DataFrame:
         F.when(found, ea / total).otherwise(fb_up).alias("prediction_up"),
         F.when(found, eb / total).otherwise(fb_down).alias("prediction_down"),
         F.when(found, ec / total).otherwise(F.lit(1.0) - fb_up - fb_down).alias("prediction_none"),
-        F.when(found, F.lit("logprobs")).otherwise(F.lit("fallback")).alias("source"))
+        F.when(found, F.lit("logprobs")).otherwise(F.lit("fallback")).alias("source"), *(F.col(f"_keep_{c}").alias(c) for c in keep))
 
 
 def run_health(model_responses: DataFrame) -> DataFrame:

@@ -298,6 +298,11 @@ def tool_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return agents.tool_usage(_traces(spark, base_dir))
 
 
+def tool_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean, _ = pairs_ops.ingest_gene_pairs(read_table(spark, base_dir, "gene_pairs"))
+    return agents.tool_effectiveness(_traces(spark, base_dir), pairs_ops.benchmark_parts(clean)["solution"])
+
+
 def _annotations(spark: SparkSession, base_dir: str) -> DataFrame:
     ann = read_table(spark, base_dir, "gene_annotations")
     return ann.withColumn("_stored_order", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
@@ -363,6 +368,17 @@ def fill_submission_template(spark: SparkSession, base_dir: str, template_run=No
     return submissions.fill_submission_template(subs.drop("seed_predictions"), new)
 
 
+def track_a_logprob_submission(spark: SparkSession, base_dir: str, run_id=None, model_name: str = "prompt-only-logprobs") -> DataFrame:
+    """Left unset, the run is the first one that has token log-probabilities."""
+    log = _responses(spark, base_dir)
+    return submissions.track_a_logprob_submission(_questions(spark, base_dir), log,
+                                                  submissions.first_run_with_logprobs(log) if run_id is None else run_id, model_name)
+
+
+def partner_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return submissions.partner_baseline(read_table(spark, base_dir, "gene_pairs"), read_table(spark, base_dir, "gene_interactions"))
+
+
 # ---- experiments ------------------------------------------------------------------------------
 
 def multi_split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,6 +390,11 @@ def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiments.leaderboard(*_solution_and_submissions(spark, base_dir), usage="Private")
 
 
+def final_standings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.final_standings(metrics.solution_rows(read_table(spark, base_dir, "gene_pairs")),
+                                       read_table(spark, base_dir, "final_submissions"))
+
+
 def experiment_log(spark: SparkSession, base_dir: str, version: str = "v1", notes: str = "stored submissions", run_id=None) -> DataFrame:
     scores = score_submission(spark, base_dir)
     run_id = _first_run(read_table(spark, base_dir, "submission_rows")) if run_id is None else run_id
