@@ -1,8 +1,9 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
 The visible text is cut into blocks. The first pass looks at each block by itself: mostly links is boilerplate, many stop words
-in enough text is main text, anything else stays open. In the second pass open blocks, which are mostly short, take the
-label of the nearest decided one; where both sides are as near, or nothing is decided, they are main text.
+in enough text is main text, and so is long text of any language. Anything else stays open. In the second pass open blocks, which are mostly short,
+take the label of the nearest decided one; where both sides are as near, or nothing is decided, they are main text. Blocks of an ``article`` or
+``main`` element only look at others of the same element, and a single link among its text is part of it.
 
 Regions that their element or class names as menus, notices, forms and the like take no part in this, unless they hold the article:
 some pages stand in a form as a whole, or name the layout of a page and not what is in it.
@@ -38,7 +39,7 @@ sharing sidebar skip social sponsor sponsored sponsors subscribe toolbar widget"
 #: Words that may stand with them in one name, as in site-footer. With any other word the name can mean something else, like with-sidebar.
 BESIDE = frozenset("""area articles bar block body bottom box button buttons consent container form global header icons inner items left links list main
 media message mobile page panel post posts primary right secondary section site top widgets wrapper""".split())
-_TAG = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<[!?][^>]*(?:>|$)|</[^>]*(?:>|$)", re.S | re.I)
+_TAG = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|$)|<[!?][^>]*(?:>|$)|</[^>]*(?:>|$)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
@@ -52,16 +53,18 @@ def _mark(attributes: dict[str, str]) -> str | None:
     return None
 
 
-def _blocks(html: str) -> list[tuple[str, int, list[str]]]:
-    """Each visible block's text, its characters inside links, and the marks of the regions around it that don't hold the article."""
-    open_, parts, linked, in_link, hidden = [], [], 0, False, 0  # open_: element, region (a list of its mark), whether hidden
+def _blocks(html: str) -> list[tuple[str, int, int, list[str]]]:
+    """Each visible block's text, its characters inside links, where its article element begins (-1: none), and the marks of the regions around
+    it that don't hold the article."""
+    open_, parts, linked, in_link, hidden = [], [], 0, False, 0  # open_: element, region (a list of its mark), whether hidden, place
     blocks, articles = [], []
     end = 0
 
     def block():
         nonlocal parts, linked
         if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append((text, linked, [r for _, r, _ in open_ if r]))
+            article = next((at for n, *_, at in open_ if n in ("article", "main")), -1)
+            blocks.append((text, linked, article, [r for _, r, *_ in open_ if r]))
         parts, linked = [], 0
 
     for tag in _TAG.finditer(html):
@@ -83,15 +86,15 @@ def _blocks(html: str) -> list[tuple[str, int, list[str]]]:
         if tag[2]:
             if name in (names := [n for n, *_ in open_]):
                 last = len(names) - 1 - names[::-1].index(name)
-                hidden -= sum(h for *_, h in open_[last:])
+                hidden -= sum(h for *_, h, _ in open_[last:])
                 del open_[last:]
             continue
         attributes = {k.lower(): v.strip("\"'") for k, v in reversed(_ATTRIBUTE.findall(tag[4] or ""))}
         unseen = attributes.get("hidden", "false").lower() != "false" or bool(_NO_DISPLAY.search(attributes.get("style", "")))
         mark = _mark(attributes)
         if name in ("article", "main"):
-            open_ = [(n, None if n == "nav" else r, h) for n, r, h in open_]  # a menu that was never closed ends here
-            around = [r for _, r, _ in open_ if r]
+            open_ = [(n, None if n == "nav" else r, *rest) for n, r, *rest in open_]  # a menu that was never closed ends here
+            around = [r for _, r, *_ in open_ if r]
             if name == "main" and not hidden and not unseen:
                 for region in around:
                     region.clear()
@@ -100,7 +103,7 @@ def _blocks(html: str) -> list[tuple[str, int, list[str]]]:
             mark = None
         elif name in LEFT_OUT or name == "header" and not any(n in ("article", "main") for n, *_ in open_):
             mark = name
-        open_.append((name, [mark] if mark else None, unseen))
+        open_.append((name, [mark] if mark else None, unseen, tag.start()))
         hidden += unseen
     if not hidden:
         parts.append(html[end:])
@@ -108,13 +111,15 @@ def _blocks(html: str) -> list[tuple[str, int, list[str]]]:
     if all(any(around) for around in articles):  # else those in marked regions are comments or other pages' teasers
         for region in (r for around in articles for r in around):
             region.clear()
-    return [(text, links, [m for r in around for m in r]) for text, links, around in blocks]
+    return [(text, links, article, [m for r in around for m in r]) for text, links, article, around in blocks]
 
 
-def _label(text: str, linked: int, most_links: float, least_stops: float, enough: int) -> bool | None:
+def _label(text: str, linked: int, most_links: float, least_stops: float, enough: int, much: int) -> bool | None:
     """Whether a block is main text; None if it doesn't tell by itself."""
     if linked > most_links * len(text):
         return False
+    if len(text) >= much:
+        return True
     words = re.findall(r"[^\W\d_]+", text.lower())
     return True if len(text) >= enough and sum(w in STOP_WORDS for w in words) >= least_stops * len(words) > 0 else None
 
@@ -124,7 +129,7 @@ def _in_article(blocks: list, labels: list, much: int) -> list[bool]:
     freed = set()
     while True:
         outside, inside = 0, Counter()
-        for (text, _, marks), label in zip(blocks, labels, strict=True):
+        for (text, *_, marks), label in zip(blocks, labels, strict=True):
             if label:
                 left = set(marks) - freed
                 outside += len(text) * (not left)
@@ -142,21 +147,30 @@ def main_text(html: str | None, most_links: float = 0.5, least_stops: float = 0.
     more than there is outside.
     """
     blocks = _blocks(html or "")
-    labels = [_label(text, links, most_links, least_stops, enough) for text, links, _ in blocks]
+    labels = [_label(text, links, most_links, least_stops, enough, much) for text, links, *_ in blocks]
     if any(marks for *_, marks in blocks):
         kept = _in_article(blocks, labels, much)
         blocks, labels = list(compress(blocks, kept)), list(compress(labels, kept))
-    far = len(blocks) + 1
-    ahead, after = [], (far, True)
-    for label in reversed(labels):
-        after = (0, label) if label is not None else (after[0] + 1, after[1])
-        ahead.append(after)
-    kept, before = [], (far, True)
-    for (text, *_), label, after in zip(blocks, labels, reversed(ahead), strict=True):
-        before = (0, label) if label is not None else (before[0] + 1, before[1])
-        if before[1] if before[0] < after[0] else after[1] if after[0] < before[0] else before[1] or after[1]:
-            kept.append(text)
-    return "\n".join(kept)
+    articles = [article for *_, article, _ in blocks]
+    beside = [None, *labels, None]
+    labels = [None if label is False and article >= 0 and beside[i] is not False and beside[i + 2] is not False else label
+              for i, (label, article) in enumerate(zip(labels, articles, strict=True))]
+    before = _nearest(labels, articles)
+    after = reversed(_nearest(labels[::-1], articles[::-1]))
+    texts = [text for text, *_ in blocks]
+    return "\n".join(t for t, a, b in zip(texts, before, after, strict=True) if (a[1] if a[0] < b[0] else b[1] if b[0] < a[0] else a[1] or b[1]))
+
+
+def _nearest(labels: list, articles: list) -> list[tuple[int, bool]]:
+    """For each block how far the last decided one is, and its label; blocks of an article only see those of the same one."""
+    far = len(labels) + 1
+    out, last, inside, article = [], (far, True), (far, True), -1
+    for label, now in zip(labels, articles, strict=True):
+        if now != article:
+            inside, article = (far, True), now
+        last, inside = ((0, label),) * 2 if label is not None else ((last[0] + 1, last[1]), (min(inside[0] + 1, far), inside[1]))
+        out.append(last if now < 0 else inside)
+    return out
 
 
 def _extract(batches, rules: dict):

@@ -52,6 +52,21 @@ def test_damaged_pages():
     assert main_text("<article><p>x</p>" + "<div>" * 3000 + "y") == "x\ny"
 
 
+def test_articles_in_other_languages_and_of_short_lines():
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Page number {i}</a></li>' for i in range(5)) + "</ul>"
+    russian = "Сегодня утром в городе открылась новая библиотека, и многие жители пришли посмотреть на неё."
+    recipe = ["Pancakes", "2 eggs", "Flour, 200 g", "Milk", "Whisk everything.", "Fry."]
+    assert main_text(_page(f"{links}<article><p>{russian}</p></article>{links}")) == russian
+    assert main_text(_page(f"{links}<article>{''.join(f'<p>{line}</p>' for line in recipe)}</article>{links}")) == "\n".join(recipe)
+    assert main_text(_page(f"{links}<div>{russian * 4}</div>{links}")) == russian * 4
+    linked = f"<article><p>{STORY}</p><p><a href='/x'>The whole report</a></p><p>{STORY}</p>{links}</article>"
+    assert main_text(_page(linked)) == f"{STORY}\nThe whole report\n{STORY}"
+
+
+def test_quotes_inside_tags():
+    assert main_text(f"""<article><p>{STORY}<img alt="5" screen"></p><p title=it's>One.</p><p data-x = "a > b">Two's</p></article>""") == f"{STORY}\nOne.\nTwo's"
+
+
 def test_rows(spark):
     rows = [(1, "u", f"<p>{STORY}</p>", "x"), (1, "u", f"<p>{STORY}</p>", "x"), (None, None, None, None), (2, "v", "<p>é</p>", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
