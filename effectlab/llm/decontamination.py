@@ -23,56 +23,68 @@ from effectlab.llm.words import NOT_ALPHANUMERIC, WordHasher, distinct, shingles
 
 #: With 16 kept hashes, an item of which four fifths are present is missed with a chance of 0.2 ** 16.
 SKETCH = 16
+#: Signs outside ASCII, such as curly quotes and dashes: they part words like those in ASCII.
+SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 #: Tasks first look hashes up in tables of this many flags, whatever the number of items.
 FLAGS = 1 << 22
 
 
-def _sets(texts: pa.Array, size: int, hasher: WordHasher):
-    words, _, rows, _ = hasher(pc.utf8_lower(texts))
-    return distinct(*shingles(words, rows, size))
+def _words(texts: pa.Array, hasher: WordHasher):
+    words, _, rows, _ = hasher(pc.replace_substring_regex(pc.utf8_lower(texts), SIGNS, " "))
+    return words, rows
 
 
 def _items(batches, size: int):
     hasher = WordHasher(NOT_ALPHANUMERIC)
     for batch in batches:
-        sets, rows = _sets(batch["text"], size, hasher)
+        words, rows = _words(batch["text"], hasher)
+        sets, starts = distinct(*shingles(words, rows, size))
         yield pa.RecordBatch.from_arrays([
-            batch["item_id"], pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(sets.view(np.int64)))], ["item_id", "shingles"])
+            batch["item_id"], pa.array(np.minimum(np.diff(rows), size).astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(sets.view(np.int64)))], ["item_id", "run", "shingles"])
 
 
-def _meetings(batches, size: int, limits: dict[int, int], sketched, whole):
-    """For documents that hold a hash of a sketch: those hashes, and all that items have."""
+def _meetings(batches, runs: list[int], limits: dict[int, int], sketched, whole):
+    """For documents that hold a hash of a sketch: those hashes, and all that items have. ``runs``: the lengths of the items' shingles."""
     hasher = WordHasher(NOT_ALPHANUMERIC)
     for all_rows in batches:
         for at in range(0, all_rows.num_rows, 512):
             batch = all_rows.slice(at, 512)
-            sets, rows = _sets(batch["text"], size, hasher)
-            place = (sets & np.uint64(FLAGS - 1)).astype(np.int64)
-            in_sketch = np.zeros(len(sets), bool)
-            classes = sketched.value[place]
-            for number, limit in limits.items():
-                in_sketch |= (classes >> np.uint64(number) & np.uint64(1)).astype(bool) & (sets <= np.uint64(limit))
-            hits = np.concatenate([[0], np.cumsum(in_sketch)])[rows]
-            found = whole.value[place]
-            counts = np.concatenate([[0], np.cumsum(found)])[rows]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"],
-                pa.ListArray.from_arrays(pa.array(hits.astype(np.int32)), pa.array(sets[in_sketch].view(np.int64))),
-                pa.ListArray.from_arrays(pa.array(counts.astype(np.int32)), pa.array(sets[found].view(np.int64))),
-            ], ["doc_id", "hits", "found"]).filter(pa.array(np.diff(hits) > 0))
+            words, word_rows = _words(batch["text"], hasher)
+            hits, found = [], []
+            for run in runs:
+                sets, rows = distinct(*shingles(words, word_rows, run))
+                place = (sets & np.uint64(FLAGS - 1)).astype(np.int64)
+                known = np.flatnonzero(whole.value[place])
+                in_sketch, classes = np.zeros(len(known), bool), sketched.value[place[known]]
+                for number, limit in limits.items():
+                    in_sketch |= (classes >> np.uint64(number) & np.uint64(1)).astype(bool) & (sets[known] <= np.uint64(limit))
+                owner = np.searchsorted(rows, known, "right") - 1
+                found.append((owner, sets[known]))
+                hits.append((owner[in_sketch], sets[known[in_sketch]]))
+            lists = [_by_row(parts, batch.num_rows) for parts in (hits, found)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], ["doc_id", "hits", "found"]).filter(pc.greater(pc.list_value_length(lists[0]), 0))
+
+
+def _by_row(parts: list[tuple[np.ndarray, np.ndarray]], n: int) -> pa.ListArray:
+    """A list for each of ``n`` rows, from the rows and values of several parts."""
+    owner, values = (np.concatenate(c) for c in zip(*parts, strict=True))
+    order = np.argsort(owner, kind="stable")
+    starts = np.searchsorted(owner[order], np.arange(n + 1))
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values[order].view(np.int64)))
 
 
 def leaked_items(documents: DataFrame, items: DataFrame, words: int = 5, share: float = 0.8) -> DataFrame:
     """Which ``items (item_id, text)`` stand in which ``documents (doc_id, text)``.
 
     Words are runs of letters and digits in lower case; an item's set holds its distinct runs of ``words`` words, or
-    its whole sequence when it is shorter (such an item is only found in a text that is nothing else). A row
-    is returned for each doc_id and item_id where the document has at least ``share`` of the item's set:
+    its whole sequence when it is shorter. An item of a single word is only found in a text that is nothing else: elsewhere a word gives
+    nothing away. A row is returned for each doc_id and item_id where the document has at least ``share`` of the item's set:
     ``doc_id, item_id, n_shingles`` (of the item), ``n_found, containment``. Null and empty texts hold nothing and are found
     nowhere. Repeated rows count once; of rows that share an id the fullest match counts; null ids are kept.
     """
     kind = items.schema["item_id"].dataType.simpleString()
-    items = items.select("item_id", "text").mapInArrow(partial(_items, size=words), f"item_id {kind}, shingles array<long>")
+    items = items.select("item_id", "text").mapInArrow(partial(_items, size=words), f"item_id {kind}, run int, shingles array<long>")
     items = stored(items.filter("size(shingles) > 0").distinct().withColumns({
         "item": F.xxhash64("item_id", "shingles"),
         # hashes are unsigned and in ascending order, so the least come first
@@ -88,11 +100,12 @@ def leaked_items(documents: DataFrame, items: DataFrame, words: int = 5, share:
     sketched[flags["at"].to_numpy()] = flags["parts"].to_numpy()
     flags = items.select(F.explode("shingles").alias("h")).select(at("h").alias("at")).distinct().toArrow()
     whole[flags["at"].to_numpy()] = True
+    runs = sorted({words, *(r["run"] for r in items.select("run").distinct().collect() if r["run"] > 1)})
     share_with_tasks = documents.sparkSession.sparkContext.broadcast
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     meetings = documents.select("doc_id", "text").mapInArrow(
-        partial(_meetings, size=words, limits=limits, sketched=share_with_tasks(sketched), whole=share_with_tasks(whole)),
+        partial(_meetings, runs=runs, limits=limits, sketched=share_with_tasks(sketched), whole=share_with_tasks(whole)),
         f"doc_id {kind}, hits array<long>, found array<long>")
     sketches = items.select("item", F.explode("sketch").alias("hit"))
     pairs = meetings.select("doc_id", "found", F.explode("hits").alias("hit")).join(sketches, "hit")
