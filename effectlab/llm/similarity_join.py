@@ -278,29 +278,21 @@ def _links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sharing_edits(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets with the same hub that connect all similar ones among them.
+    """Pairs of sets with the same hub that may be similar although they aren't connected.
 
-    The middle of a family holds the shingles that most of its sets have. A set's edits X are what only it or only the middle has, and
-    sets x and y differ by |X| + |Y| - 2 |X and Y| shingles. Similar sets differ by at most a share r of |x| + |y|, so they have at least half of
-    over(x) + over(y) edits in common, where over(x) = |X| - r |x|. Where that sum is above 0 it is enough to look at each set's rarest edits, all but
-    that number (a prefix filter). Where it isn't, both sets are surely similar to the one with the least ``over``, and are paired with it.
+    A set's edits are the shingles that only it or only its hub has. Sets x and y differ by |X| + |Y| - 2 |X and Y| shingles,
+    where X and Y are their edits. Were both similar to the hub, they would be connected; so one is far from it and has
+    many edits (sets near a hub are paired with it here). To be similar nevertheless the two must have more than a certain number of edits in common. It is then enough to
+    look at each set's rarest edits, all but that number (a prefix filter).
     """
-    whole, part = 100 + percent, 100 - percent  # r is part / whole; all numbers below are whole ones, times ``whole``
+    whole, part = 100 + percent, 100 - percent  # similar sets differ by at most part / whole of their sizes' sum
     both = nodes.join(sets, "set_id").join(sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
-    apart = lambda one, other: F.concat(F.array_except(one, other), F.array_except(other, one))
-    both = stored(both.select("hub", "set_id", "root", F.size("shingles").cast("long").alias("size"), apart("shingles", "of_hub").alias("edits")), "edits")
-    often = both.select("hub", F.explode("edits").alias("edit")).groupBy("hub", "edit").count()
-    usual = often.join(both.groupBy("hub").agg(F.count("*").alias("members")), "hub").filter("2 * count > members")
-    usual = usual.groupBy("hub").agg(F.collect_list("edit").alias("usual"))  # at most twice as many as a set has on average
-    both = both.join(usual, "hub", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
-    both = both.select("hub", "set_id", "root", "size", apart("edits", "usual").alias("edits"))
-    both = stored(both.withColumn("over", F.expr(f"{whole} * size(edits) - {part} * size")), "edits")
-
-    family = both.groupBy("hub").agg(F.min("over").alias("least"), F.min(F.when(F.col("over") > 0, F.col("over"))).alias("least_far"),
-                                     F.min_by("set_id", F.struct("over", "set_id")).alias("nearest"))
-    both = both.join(family, "hub").withColumn("far", F.col("over") > 0)
-    rarest = lambda least: F.expr(f"size(edits) + 1 - greatest(1, (over + {least} + {2 * whole - 1}) div {2 * whole})")
-    both = both.withColumns({"to_near": rarest("least"), "to_far": rarest("least_far")})
+    edits = F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles"))
+    both = both.select("hub", "set_id", "root", F.size("shingles").cast("long").alias("size"), F.size("of_hub").cast("long").alias("hub_size"), edits.alias("edits"))
+    both = both.withColumn("n", F.size("edits").cast("long")).withColumn("far", F.expr(f"{whole} * n > {part} * (size + hub_size)"))
+    # all but the least number of common edits, which is above half of a bound; in whole numbers, so that a bound that is just reached isn't enough
+    rarest = lambda bound: F.expr(f"n + 1 - greatest(1, ({bound}) div {2 * whole} + 1)")
+    both = both.withColumns({"to_near": rarest(f"{whole} * n - {part} * (size + hub_size)"), "to_far": rarest(f"{whole} * n + {part} * (hub_size - size)")})
     each = both.select("hub", "set_id", "root", "far", "to_near", "to_far", F.explode("edits").alias("edit"))
     each = each.withColumn("often", F.count("*").over(Window.partitionBy("hub", "edit")))
     each = each.withColumn("rank", F.row_number().over(Window.partitionBy("set_id").orderBy("often", "edit"))).filter("often > 1")
@@ -309,4 +301,4 @@ def _sharing_edits(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     near = one.filter("far_a and rank_a <= to_near_a").join(other.filter("not far_b and rank_b <= to_far_b"), ["hub", "edit"])
     far = one.filter("far_a and rank_a <= to_far_a").join(other.filter("far_b and rank_b <= to_far_b"), ["hub", "edit"]).filter("set_id_a < set_id_b")
     pairs = near.union(far).filter("root_a <> root_b").select("set_id_a", "set_id_b").distinct()
-    return pairs.union(both.filter("over + least <= 0 and set_id <> nearest").select("set_id", "nearest"))
+    return pairs.union(both.filter("not far and set_id <> hub").select("set_id", "hub"))
