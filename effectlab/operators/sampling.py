@@ -59,7 +59,7 @@ def stratified_sample(strata: DataFrame, n: int = 150, seed=42, label_col: str =
         ranked = hashed.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= n)
     else:
         ranked = bucketed_row_number(hashed, ["_lab"], "_h", list(content_cols))
-    chosen = (ranked.join(F.broadcast(quotas), ranked["_lab"].eqNullSafe(quotas["_lab"]))
+    chosen = (ranked.join(quotas, ranked["_lab"].eqNullSafe(quotas["_lab"]))
               .filter(F.col("_rank") <= F.col("quota")).drop(quotas["_lab"]))
     chosen = chosen.select(*strata.columns).withColumn("_o", seeded_hash(f"{seed}:order", *content_cols))
     out = bucketed_row_number(chosen, [], "_o", list(content_cols), out="position")
