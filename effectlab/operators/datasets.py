@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectlab.functions.columns import norm_key, seeded_hash, strip_ws
+from effectlab.functions.columns import LABELS, norm_key, seeded_hash, strip_ws
 from effectlab.functions.ranking import bucketed_row_number
 from effectlab.session import materialize
 
@@ -88,6 +88,27 @@ def label_screen_effects(raw: DataFrame) -> DataFrame:
                        label_effect("fdr", "log2fc").alias("label"))
 
 
+def screen_agreement(raw: DataFrame) -> DataFrame:
+    """Per screen: how often its labels agree with the verdict of other screens that measured the same pairs.
+
+    The verdict is the most frequent label of the others; there is none if labels share first place. Columns: screen_id, rows, shared (rows that
+    another screen has, too), compared (with a verdict), agreeing, reversed (up against down), agreement (null if nothing was compared).
+    """
+    kept, _ = ingest_screen_effects(raw)
+    rows = kept.select("screen_id", "pert", "gene", label_effect("fdr", "log2fc").alias("label"))
+    pair = Window.partitionBy("pert", "gene")  # one row per screen
+    others = lambda label: F.count_if(F.col("label") == label).over(pair) - (F.col("label") == label).cast("int")
+    rows = rows.select("screen_id", "label", *(others(label).alias(label) for label in LABELS))
+    first = lambda label: F.greatest(*(F.col(o) for o in LABELS if o != label)) < F.col(label)
+    verdict = F.coalesce(*(F.when(first(label), label) for label in LABELS))
+    rows = rows.select("screen_id", "label", (F.col("up") + F.col("down") + F.col("none") > 0).alias("shared"), verdict.alias("verdict"))
+    opposite = F.when(F.col("label") == "up", "down").when(F.col("label") == "down", "up")
+    out = rows.groupBy("screen_id").agg(
+        F.count("*").alias("rows"), F.count_if("shared").alias("shared"), F.count("verdict").alias("compared"),
+        F.count_if(F.col("label") == F.col("verdict")).alias("agreeing"), F.count_if(opposite == F.col("verdict")).alias("reversed"))
+    return out.withColumn("agreement", F.when(F.col("compared") > 0, F.col("agreeing") / F.col("compared")))
+
+
 def build_labelled_pairs(raw: DataFrame) -> DataFrame:
     """One labelled row per (pert, gene) from its latest valid measurement across screens."""
     rows = _normalised(raw).withColumn("reason", quarantine_reason())

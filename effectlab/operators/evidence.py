@@ -1,5 +1,5 @@
-"""Evidence lookups for agents: matching training rows, gene annotations, interaction partners and
-answers to a table of tool requests.
+"""Evidence lookups for agents: matching training rows, gene annotations, interaction partners,
+answers to a table of tool requests, and prompts that carry such evidence.
 
 Every lookup is an equi-join on trimmed, upper-cased keys; probes without a match keep one row.
 """
@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.functions.columns import norm_key, norm_label
+from effectlab.operators.agents import argument, call_arguments
 from effectlab.operators.pairs import summarize_by_gene, summarize_by_pert, test_questions, train_rows
+from effectlab.operators.prompts import CHARS_PER_TOKEN, prompt_tokens, render_prompts
+from effectlab.session import materialize
 
 MAX_TERMS = 8
 MAX_PATHWAYS = 5
@@ -103,73 +106,150 @@ def top_partners(gene_pairs: DataFrame, interactions: DataFrame, k: int = 10) ->
 
 # ---- tool requests --------------------------------------------------------------------------------
 
-# The value of the first argument of a tool call written as a Python-style dict.
-_FIRST_ARG = r"""^\s*\{\s*['"][A-Za-z_]+['"]\s*:\s*(['"])(.*?)\1"""
+DEFAULT_PARTNERS, MOST_PARTNERS = 10, 50
 
 
-def _evidence_tables(gene_pairs: DataFrame, annotations: DataFrame, interactions: DataFrame,
-                     asked: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Per tool: (key, evidence) with the key trimmed and upper-cased.
-
-    With ``asked`` (per tool, the distinct requested keys as ``_key``), every source is cut to the rows
-    of those keys before it is grouped, so the work follows the requests, not the size of the tables.
-    """
-    asked = asked or {}
-    pert = summarize_by_pert(_asked(gene_pairs, "pert", asked.get("lookup_pert"))).select(
+def lookup_pert_lines(gene_pairs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """(key, evidence): the observed effects of a perturbed gene. With ``keys`` (``_key``) only those symbols are worked on."""
+    return summarize_by_pert(_asked(gene_pairs, "pert", keys)).select(
         F.col("pert").alias("key"),
         F.format_string("Perturbation %s: %d up, %d down, %d none. Up: %s. Down: %s. None: %s.",
                         "pert", "n_up", "n_down", "n_none", F.array_join("up_genes", ", "),
                         F.array_join("down_genes", ", "), F.array_join("none_genes", ", ")).alias("evidence"))
-    gene = summarize_by_gene(_asked(gene_pairs, "gene", asked.get("lookup_gene"))).select(
+
+
+def lookup_gene_lines(gene_pairs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """(key, evidence): every training observation of a target gene."""
+    return summarize_by_gene(_asked(gene_pairs, "gene", keys)).select(
         F.col("gene").alias("key"),
         F.concat(F.lit("Gene "), F.col("gene"), F.lit(": "), F.col("n_rows").cast("string"), F.lit(" training rows. "),
                  F.array_join(F.transform("effects", lambda e: F.concat(e["pert"], F.lit(" "), e["label"])), "; "),
                  F.lit(".")).alias("evidence"))
-    # stored order is numbered before the cut, since a join may reorder rows
-    numbered = annotations.withColumn("_stored_order", F.monotonically_increasing_id())
-    info = first_annotations(_asked(numbered, "symbol", asked.get("gene_info")), "_stored_order").select(
+
+
+def gene_info_lines(annotations: DataFrame, keys: DataFrame | None = None, order_col: str | None = None) -> DataFrame:
+    """(key, evidence): name, summary, processes and pathways of a gene."""
+    if order_col is None:
+        # stored order is numbered before the cut, since a join may reorder rows
+        order_col = "_stored_order"
+        annotations = annotations.withColumn(order_col, F.monotonically_increasing_id())
+    return first_annotations(_asked(annotations, "symbol", keys), order_col).select(
         F.col("gene").alias("key"),
         F.concat_ws(" ", F.concat(F.col("gene"), F.lit(":")), F.coalesce("name", F.lit("")),
                     F.concat(F.lit("Summary: "), F.coalesce("summary", F.lit("none")), F.lit(".")),
                     F.concat(F.lit("Processes: "), F.array_join("terms", ", "), F.lit(".")),
                     F.concat(F.lit("Pathways: "), F.array_join("pathways", ", "), F.lit("."))).alias("evidence"))
-    partners = ranked_partners(_asked(interactions, "symbol", asked.get("protein_interactions"))).groupBy("gene").agg(
+
+
+def _partner_lists(interactions: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """(key, partners): up to fifty best partners with their scores, as text."""
+    lists = ranked_partners(_asked(interactions, "symbol", keys), MOST_PARTNERS).groupBy("gene").agg(
         F.array_sort(F.collect_list(F.struct("rank", "partner", "score"))).alias("_p"))
-    ppi = partners.select(F.col("gene").alias("key"), F.concat(
-        F.lit("Partners of "), F.col("gene"), F.lit(": "),
-        F.array_join(F.transform("_p", lambda p: F.format_string("%s (%.2f)", p["partner"], p["score"])), ", "),
-        F.lit(".")).alias("evidence"))
+    return lists.select(F.col("gene").alias("key"), F.transform(
+        "_p", lambda p: F.format_string("%s (%.2f)", p["partner"], p["score"])).alias("partners"))
+
+
+def _pair_key(pert, gene) -> F.Column:
+    """The key of a training-row lookup by pert, gene or both; null without either."""
+    named = F.concat_ws(", ", F.concat(F.lit("pert="), pert), F.concat(F.lit("gene="), gene))
+    return F.nullif(named, F.lit(""))
+
+
+def _example_lines(gene_pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, evidence): the training rows of a pert, a gene, or one pair of them; a bare symbol stands for either."""
     train = train_rows(gene_pairs).select("id", "pert", "gene", norm_label("label").alias("label")).distinct()
-    lookup_keys = asked.get("train_data_lookup")
-    as_pert = _asked(train, "pert", lookup_keys).select(norm_key("pert").alias("key"), "id", "label")
-    as_gene = _asked(train, "gene", lookup_keys).select(norm_key("gene").alias("key"), "id", "label")
-    examples = as_pert.unionByName(as_gene).distinct().groupBy("key").agg(
-        F.array_sort(F.collect_list(F.concat(F.col("id"), F.lit(": "), F.coalesce("label", F.lit("?"))))).alias("_e"))
-    lookup = examples.select("key", F.concat(F.lit("Training rows: "), F.array_join("_e", "; "), F.lit(".")).alias("evidence"))
-    return {"lookup_pert": pert, "lookup_gene": gene, "gene_info": info, "protein_interactions": ppi,
-            "train_data_lookup": lookup}
+    pert, gene = norm_key("pert"), norm_key("gene")
+    nothing = F.lit(None).cast("string")
+    found_by = F.array(pert, gene, _pair_key(pert, nothing), _pair_key(nothing, gene), _pair_key(pert, gene))
+    rows = train.select(F.explode(F.array_distinct(found_by)).alias("key"), "id", "label")
+    rows = rows.join(keys, rows["key"] == keys["_key"], "left_semi").distinct()
+    return rows.groupBy("key").agg(F.array_sort(F.collect_list(
+        F.concat(F.col("id"), F.lit(": "), F.coalesce("label", F.lit("?"))))).alias("_e")).select(
+        "key", F.concat(F.lit("Training rows: "), F.array_join("_e", "; "), F.lit(".")).alias("evidence"))
 
 
 LOOKUP_TOOLS = ("lookup_pert", "lookup_gene", "gene_info", "protein_interactions", "train_data_lookup")
 
 
+def answer_tool_requests(requests: DataFrame, gene_pairs: DataFrame, annotations: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Every request with its evidence text: adds query, matched and evidence to (tool, pert, gene, max_partners, ...).
+
+    Symbols compare trimmed and upper-cased. ``train_data_lookup`` takes a pert, a gene or both, and both must match
+    if both are given; lookup_pert reads ``pert`` and the other tools ``gene``. ``symbol``, if there is such a column,
+    is used where the named argument is missing. An unknown tool, no symbol, or a symbol without entry gets the no-match
+    message. Each lookup is worked out once, however often it is asked for, and tables are cut to the asked symbols first.
+    """
+    pert, gene = _nonempty_key("pert"), _nonempty_key("gene")
+    symbol = _nonempty_key("symbol") if "symbol" in requests.columns else F.lit(None).cast("string")
+    named = (F.when(F.col("tool") == "train_data_lookup", _pair_key(pert, gene)).when(F.col("tool") == "lookup_pert", pert)
+             .when(F.col("tool").isin(*LOOKUP_TOOLS), gene))
+    reqs = requests.withColumn("query", F.coalesce(named, F.when(F.col("tool").isin(*LOOKUP_TOOLS), symbol)))
+    lookups = materialize(reqs.select("tool", "query").filter("query is not null").distinct())
+    keys = {tool: lookups.filter(F.col("tool") == tool).select(F.col("query").alias("_key")) for tool in LOOKUP_TOOLS}
+    texts = {"lookup_pert": lookup_pert_lines(gene_pairs, keys["lookup_pert"]),
+             "lookup_gene": lookup_gene_lines(gene_pairs, keys["lookup_gene"]),
+             "gene_info": gene_info_lines(annotations, keys["gene_info"], "_stored_order" if "_stored_order" in annotations.columns else None),
+             "train_data_lookup": _example_lines(gene_pairs, keys["train_data_lookup"])}
+    found = _partner_lists(interactions, keys["protein_interactions"]).select(
+        F.lit("protein_interactions").alias("tool"), F.col("key").alias("query"), F.lit(None).cast("string").alias("evidence"), "partners")
+    for tool, lines in texts.items():
+        found = found.unionByName(lines.select(F.lit(tool).alias("tool"), F.col("key").alias("query"), "evidence"), allowMissingColumns=True)
+    most = F.least(F.greatest(F.coalesce("max_partners", F.lit(DEFAULT_PARTNERS)), F.lit(1)), F.lit(MOST_PARTNERS))
+    partners = F.concat(F.lit("Partners of "), F.col("query"), F.lit(": "), F.array_join(F.slice("partners", F.lit(1), most), ", "), F.lit("."))
+    text = F.coalesce("evidence", partners)
+    return reqs.join(found, ["tool", "query"], "left").select(
+        *requests.columns, "query", text.isNotNull().alias("matched"), F.coalesce(text, F.lit(NO_MATCH)).alias("evidence"))
+
+
 def resolve_tool_calls(requests: DataFrame, gene_pairs: DataFrame, annotations: DataFrame,
                        interactions: DataFrame) -> DataFrame:
-    """Evidence text for each lookup tool request (trace_id, step, tool_name, tool_args).
+    """Evidence text for each lookup call of an agent run (trace_id, step, tool_name, tool_args).
 
-    The query is the first argument of the call, trimmed and upper-cased; an empty query or a key with
-    no entry gets the no-match message. Calls of other tools are not answered here.
+    Arguments are read by name: ``pert``, ``gene`` or ``gene_symbol``, ``max_partners``, and ``query`` or whatever comes
+    first for a symbol of either kind. Calls of other tools are not answered here.
     Columns: trace_id, step, tool_name, query, matched, evidence.
     """
-    reqs = (requests.filter(F.col("tool_name").isin(*LOOKUP_TOOLS))
-            .withColumn("query", F.nullif(norm_key(F.regexp_extract("tool_args", _FIRST_ARG, 2)), F.lit(""))))
-    asked = {tool: reqs.filter(F.col("tool_name") == tool).select(F.col("query").alias("_key"))
-             .filter(F.col("_key").isNotNull()).distinct() for tool in LOOKUP_TOOLS}
-    tables = _evidence_tables(gene_pairs, annotations, interactions, asked)
-    answered = None
-    for tool, table in tables.items():
-        part = (reqs.filter(F.col("tool_name") == tool)
-                .join(table.withColumnRenamed("key", "query"), "query", "left"))
-        answered = part if answered is None else answered.unionByName(part)
-    return answered.select("trace_id", "step", "tool_name", "query", F.col("evidence").isNotNull().alias("matched"),
-                           F.coalesce("evidence", F.lit(NO_MATCH)).alias("evidence"))
+    args = call_arguments(F.col("tool_args"))
+    calls = requests.filter(F.col("tool_name").isin(*LOOKUP_TOOLS)).select(
+        "trace_id", "step", F.col("tool_name").alias("tool"), args.alias("_args"))
+    calls = calls.select("trace_id", "step", "tool", argument("_args", "pert").alias("pert"), argument("_args", "gene", "gene_symbol").alias("gene"),
+                         argument("_args", "max_partners").try_cast("int").alias("max_partners"),
+                         F.coalesce(argument("_args", "query"), F.get("_args", F.lit(0))["value"]).alias("symbol"))
+    answered = answer_tool_requests(calls, gene_pairs, annotations, interactions)
+    return answered.select("trace_id", "step", F.col("tool").alias("tool_name"), "query", "matched", "evidence")
+
+
+# ---- prompts with evidence ------------------------------------------------------------------------
+
+def evidence_prompts(gene_pairs: DataFrame, annotations: DataFrame, interactions: DataFrame, templates: DataFrame,
+                     template_id: int = 1, budget: int = 4096, k: int = DEFAULT_PARTNERS) -> DataFrame:
+    """One prompt per test question: what is known about its pert, its gene and the gene's partners, then the question.
+
+    Lines stand in that order, partners by rank, and the last ones are dropped until the prompt fits ``budget`` tokens.
+    A line that can't fit even alone travels as its length only, so a gene with very many training rows stays cheap.
+    Columns: id, prompt, prompt_tokens, lines (kept), dropped.
+    """
+    questions = test_questions(gene_pairs)
+    most = budget * CHARS_PER_TOKEN + CHARS_PER_TOKEN - 1
+    line = lambda c: F.when(F.col(c).isNotNull(), F.struct((F.length(c) + 1).cast("bigint").alias("size"), F.when(F.length(c) <= most, F.col(c)).alias("text")))
+    asked = questions.select(F.explode(F.array(norm_key("pert"), norm_key("gene"))).alias("_key")).distinct()
+    info = gene_info_lines(annotations, asked, "_stored_order" if "_stored_order" in annotations.columns else None).select("key", line("evidence").alias("line"))
+    partners = top_partners(questions, interactions, k).filter("partner is not null").select("gene", "rank", norm_key("partner").alias("key"))
+    effects = lookup_gene_lines(gene_pairs, partners.select(F.col("key").alias("_key")).distinct()).select("key", line("evidence").alias("line"))
+    known = partners.join(effects, "key").groupBy("gene").agg(F.array_sort(F.collect_list(F.struct("rank", "line"))).alias("_known"))
+    rendered = render_prompts(questions, templates.filter(F.col("template_id") == template_id)).select("id", F.col("prompt").alias("_question"))
+    rows = (questions.select("id", norm_key("pert").alias("_pert"), norm_key("gene").alias("_gene")).join(rendered, "id", "left")
+            .join(info.select(F.col("key").alias("_pert"), F.col("line").alias("_pert_line")), "_pert", "left")
+            .join(info.select(F.col("key").alias("_gene"), F.col("line").alias("_gene_line")), "_gene", "left")
+            .join(known.withColumnRenamed("gene", "_gene"), "_gene", "left"))
+    of_partners = F.coalesce(F.transform("_known", lambda x: x["line"]), F.array())
+    rows = rows.withColumn("_lines", F.concat(F.array_compact(F.array("_pert_line", "_gene_line")), of_partners))
+    # a prefix of the lines is kept: those whose running length leaves room for the question
+    room = F.lit(most) - F.length(F.coalesce("_question", F.lit("")))
+    start = F.struct(F.lit(0).cast("bigint").alias("size"), F.lit(0).alias("kept"))
+    step = lambda a, x: F.struct((a["size"] + x["size"]).alias("size"), F.when(a["size"] + x["size"] <= room, a["kept"] + 1).otherwise(a["kept"]).alias("kept"))
+    rows = rows.withColumn("_n", F.aggregate("_lines", start, step)["kept"])
+    text = F.concat(F.array_join(F.transform(F.slice("_lines", F.lit(1), F.col("_n")), lambda x: F.concat(x["text"], F.lit("\n"))), ""),
+                    F.coalesce("_question", F.lit("")))
+    rows = rows.select("id", text.alias("prompt"), F.col("_n").cast("bigint").alias("lines"), (F.size("_lines") - F.col("_n")).cast("bigint").alias("dropped"))
+    return rows.select("id", "prompt", prompt_tokens("prompt").alias("prompt_tokens"), "lines", "dropped")

@@ -5,16 +5,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from effectlab.functions.answers import with_tagged_answer
-from effectlab.functions.columns import LABELS, norm_label, parse_count, seeded_hash
+from effectlab.functions.columns import LABELS, UNLABELLED_PAIR, norm_label, parse_count, seeded_hash
 from effectlab.functions.ranking import bucketed_row_number
 from effectlab.operators import metrics, prompts, responses
-from effectlab.operators.inference import batch_infer
+from effectlab.operators.inference import DEFAULT_SEEDS, batch_infer
 from effectlab.operators.pairs import test_rows, train_rows
-from effectlab.session import work_dir
+from effectlab.session import materialize, work_dir
 
 METRICS = ("de_auroc", "dir_auroc", "score")
 
@@ -95,6 +95,45 @@ def final_standings(solution: DataFrame, submissions: DataFrame) -> DataFrame:
                        rank("private_score").alias("private_rank"), "tokens_used", "tool_calls")
 
 
+def score_stored_runs(solution: DataFrame, model_responses: DataFrame, seeds=DEFAULT_SEEDS) -> DataFrame:
+    """Compare stored runs by score and tokens, whatever format their answers have.
+
+    Every response is read where it lies, and only its prediction is shuffled: from log-probabilities if it has them, else from a JSON object,
+    else from its answer tag or text. A question's prediction is the mean over ``seeds``; a seed without a readable response gives the fallback
+    pair. Columns: run_id, questions (asked ones of the solution), answered (with a readable seed), de_auroc, dir_auroc, score (null if a task has
+    one class), total_tokens (of all readable responses, superseded ones included).
+    """
+    read = responses.parse_completions(model_responses.withColumn("_text", F.when(F.col("call_ok"), F.col("completion"))), "_text")
+    read = read.withColumn("_ok", F.col("_text").isNotNull())
+    about = ("run_id", "id", "seed", "requested_at", "_ok", "parse_ok", "total_tokens", "has_logprobs")
+    read = responses.json_predictions(read, keep=(*about, "reasoning", "content", "_lp")).withColumn("_json", F.when(
+        F.col("parsed") & ~F.coalesce("has_logprobs", F.lit(False)), F.struct(F.col("prediction_up").alias("up"), F.col("prediction_down").alias("down"))))
+    read = responses.logprob_predictions(read, keep=(*about, "_json"))
+    known = F.col("_ok") & F.coalesce("parse_ok", F.lit(False))
+    pair = F.when(known, F.coalesce("_json", F.struct(F.col("prediction_up").alias("up"), F.col("prediction_down").alias("down"))))
+    # copies of a response are equal: they change neither the latest response nor the set of token counts
+    per_seed = read.groupBy("run_id", "id", "seed").agg(
+        F.max(F.struct("_ok", "requested_at", "response_id", pair.alias("pair")))["pair"].alias("pair"),
+        F.collect_set(F.when(known, F.struct("response_id", "total_tokens"))).alias("_counts"))
+    tokens = F.aggregate("_counts", F.lit(0).cast("bigint"), lambda a, c: a + c["total_tokens"])
+    of_seed = lambda s: F.max(F.when(F.col("seed") == s, F.col("pair")))
+    asked = per_seed.groupBy("run_id", "id").agg(F.sum(tokens).alias("tokens"), F.array(*(of_seed(s) for s in sorted(seeds))).alias("_pairs"))
+    mean = lambda part, default: F.aggregate("_pairs", F.lit(0.0), lambda a, x: a + F.coalesce(x[part], F.lit(default))) / len(seeds)
+    asked = asked.join(solution.select("id", "label"), "id", "left").select(
+        "run_id", "id", "label", "tokens", F.exists("_pairs", lambda x: x.isNotNull()).alias("answered"),
+        mean("up", UNLABELLED_PAIR[0]).alias("prediction_up"), mean("down", UNLABELLED_PAIR[1]).alias("prediction_down"))
+    asked = materialize(asked)
+    tasks = metrics.binary_tasks(asked.withColumns({"matched": F.col("label").isNotNull(), "usage": F.lit("all")}))
+    wide = metrics.auroc(tasks, group_cols=("run_id", "task")).groupBy("run_id").agg(
+        F.max(F.when(F.col("task") == "de", F.col("auroc"))).alias("de"), F.max(F.when(F.col("task") == "dir", F.col("auroc"))).alias("dir"))
+    runs = asked.groupBy("run_id").agg(F.count("label").alias("questions"), F.count_if(F.col("answered") & F.col("label").isNotNull()).alias("answered"),
+                                       F.sum("tokens").alias("total_tokens"))
+    both = F.col("de").isNotNull() & F.col("dir").isNotNull()
+    return runs.join(wide, "run_id", "left").select(
+        "run_id", "questions", "answered", F.when(both, F.col("de")).alias("de_auroc"), F.when(both, F.col("dir")).alias("dir_auroc"),
+        F.when(both, (F.col("de") + F.col("dir")) / 2).alias("score"), "total_tokens")
+
+
 HISTORY_SCHEMA = "version string, run_id string, usage string, score double, de_auroc double, dir_auroc double, notes string"
 
 
@@ -110,14 +149,19 @@ def experiment_log(history: DataFrame | None, scores: DataFrame, version: str, n
     return kept.select(*new.columns).unionByName(new)
 
 
+def asks_for_json(body: Column) -> Column:
+    """Whether a template names the fields of a JSON answer."""
+    return body.rlike(r"\b(prediction|p)_(up|down)\b")
+
+
 def evaluate_prompts(gene_pairs: DataFrame, templates: DataFrame, model_factory: Callable,
                      split_seeds=(0,), frac_perts: float = 0.25, frac_genes: float = 0.3,
                      part: str = "eval", run_prefix: str = "eval", max_retries: int = 2,
                      backoff: tuple[float, ...] = (1.0, 2.0)) -> DataFrame:
     """Render every template for the rows of blocked training splits, infer, extract and score.
 
-    The answer of each response is read by answer tag, then by free-text cues; each (template, split
-    seed) is scored with DE and DIR AUROC. Columns: template_id, split_seed, rows, parsed, de_auroc,
+    Answers to a template that asks for JSON are read from their last usable object, others by answer tag,
+    then by free-text cues, so variants with different formats compare in one run. Each (template, split seed) is scored with DE and DIR AUROC. Columns: template_id, split_seed, rows, parsed, de_auroc,
     dir_auroc, score.
     """
     from effectlab.operators.sampling import blocked_split
@@ -136,14 +180,19 @@ def evaluate_prompts(gene_pairs: DataFrame, templates: DataFrame, model_factory:
     # Model calls have side effects: materialise them once in the shared checkpoint folder.
     work_dir(gene_pairs.sparkSession)
     answers = answers.checkpoint(eager=True)
-    latest = responses.latest_responses(answers)
+    latest = responses.latest_responses(answers).join(requests.select("run_id", "template_id").distinct(), "run_id")
+    latest = latest.join(templates.select("template_id", asks_for_json(F.col("body")).alias("_json")), "template_id")
     flat = responses.parse_completions(latest.withColumn("_text", F.when(F.col("ok"), F.col("completion"))), "_text")
-    flat = with_tagged_answer(flat.drop("_lp"), "reasoning", "content", prefix="_t_")
-    preds = flat.select("run_id", "id", F.col("_t_prediction_up").alias("prediction_up"),
-                        F.col("_t_prediction_down").alias("prediction_down"),
-                        (F.col("ok") & F.coalesce("parse_ok", F.lit(False)) & F.col("_t_label").isNotNull())
-                        .alias("_parsed"))
-    preds = preds.join(requests.select("run_id", "template_id").distinct(), "run_id")
+    # each text goes to the one reader that its template asks for
+    flat = flat.withColumns({"_as_json": F.when(F.col("_json"), F.col("content")), "_as_text": F.when(~F.col("_json"), F.col("content")),
+                             "reasoning": F.when(~F.col("_json"), F.col("reasoning"))})
+    flat = responses.json_predictions(flat, "_as_json", keep=("template_id", "id", "ok", "parse_ok", "_json", "reasoning", "_as_text"))
+    flat = with_tagged_answer(flat, "reasoning", "_as_text", prefix="_t_")
+    either = lambda json_value, tag_value: F.when(F.col("_json"), F.col(json_value)).otherwise(F.col(tag_value))
+    read = F.when(F.col("_json"), F.col("parsed")).otherwise(F.col("_t_label").isNotNull())
+    preds = flat.select("template_id", "id", either("prediction_up", "_t_prediction_up").alias("prediction_up"),
+                        either("prediction_down", "_t_prediction_down").alias("prediction_down"),
+                        (F.col("ok") & F.coalesce("parse_ok", F.lit(False)) & read).alias("_parsed"))
     labelled = (splits.select("id", "split_seed", norm_label("label").alias("label"))
                 .filter(F.col("label").isin(*LABELS)))
     joined = labelled.join(preds, "id")

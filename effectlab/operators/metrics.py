@@ -88,7 +88,7 @@ def _magnitude_key(a: Column) -> Column:
     return ((e + 1101) * SCORE_BUCKETS_PER_BINADE + m + 1).cast("bigint")
 
 
-def _score_bucket(score: Column) -> Column:
+def score_bucket(score: Column) -> Column:
     """A non-decreasing bucket number of a score: 256 buckets per power of two, mirrored below zero.
 
     Probabilities near 0 (log-probability answers give values like 1e-11) spread over many buckets
@@ -100,22 +100,20 @@ def _score_bucket(score: Column) -> Column:
             .when(score > 0, _magnitude_key(score)).otherwise(-_magnitude_key(-score)))
 
 
-def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
-          target: str = "target", score: str = "score") -> DataFrame:
-    """Exact AUROC per group, ties counting one half (the Mann-Whitney statistic).
+def double_wins(tasks: DataFrame, group_cols, target: str = "target", score: str = "score") -> DataFrame:
+    """Per group: positives, negatives and ``wins2``, twice the pairs in which the positive scores higher (a tie is half a pair).
 
     Rows are reduced to positive and negative counts per distinct score, and scores are cut into
     ordered buckets by magnitude. Inside each (group, bucket) a running sum gives the negatives below each score;
     the bucket's partial sums then go to a table with one row per (group, bucket), where the negatives
     of earlier buckets are added. No window ever holds a whole group, and the input is read once.
-    A null score ranks below all others. Result: group columns, positives, negatives, auroc (null when
-    a class is empty).
+    A null score ranks below all others.
     """
     g = list(group_cols)
     dec = "decimal(38,0)"
     per_score = (tasks.groupBy(*g, F.col(score).alias("_s"))
                  .agg(F.count_if(F.col(target)).alias("_p"), F.count_if(~F.col(target)).alias("_n"))
-                 .withColumn("_b", _score_bucket(F.col("_s"))))
+                 .withColumn("_b", score_bucket(F.col("_s"))))
     inside = Window.partitionBy(*g, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_score.withColumn("_below", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
     # twice the wins inside the bucket: each positive beats the lower negatives and ties the equal ones
@@ -125,13 +123,25 @@ def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
     earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     with_offset = buckets.withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)))
     total2 = F.col("_w2") + F.col("_bp").cast(dec) * F.col("_off").cast(dec) * 2
-    out = with_offset.groupBy(*g).agg(F.sum("_bp").alias("positives"), F.sum("_bn").alias("negatives"),
-                                      F.sum(total2).alias("_t2"))
-    pairs2 = F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0
-    return out.select(*g, F.col("positives").cast("bigint").alias("positives"),
-                      F.col("negatives").cast("bigint").alias("negatives"),
-                      F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                             F.col("_t2").cast("double") / pairs2).alias("auroc"))
+    return with_offset.groupBy(*g).agg(F.sum("_bp").cast("bigint").alias("positives"), F.sum("_bn").cast("bigint").alias("negatives"),
+                                       F.sum(total2).alias("wins2"))
+
+
+def share_of_wins(wins2: Column, positives: Column, negatives: Column) -> Column:
+    """AUROC from the double wins and the sizes of the two classes (null when a class is empty)."""
+    pairs2 = positives.cast("double") * negatives.cast("double") * 2.0
+    return F.when((positives > 0) & (negatives > 0), wins2.cast("double") / pairs2)
+
+
+def auroc(tasks: DataFrame, group_cols=("run_id", "usage", "task"),
+          target: str = "target", score: str = "score") -> DataFrame:
+    """Exact AUROC per group, ties counting one half (the Mann-Whitney statistic).
+
+    Columns: the group columns, positives, negatives, auroc (null when a class is empty).
+    """
+    wins = double_wins(tasks, group_cols, target, score)
+    return wins.select(*group_cols, "positives", "negatives",
+                       share_of_wins(F.col("wins2"), F.col("positives"), F.col("negatives")).alias("auroc"))
 
 
 def _matched_ids(solution: DataFrame) -> DataFrame:
@@ -260,8 +270,8 @@ def score_submission(solution: DataFrame, submissions: DataFrame, strict: bool =
     up, down = F.col("prediction_up"), F.col("prediction_down")
     parts = aligned.groupBy("run_id", "usage").agg(
         F.count_if(~F.col("matched")).alias("_unmatched"),
-        F.count_if(F.col("matched") & (up.isNull() | down.isNull() | _nonfinite(up) | _nonfinite(down)))
-        .alias("_bad"))
+        F.count_if(F.col("matched") & (up.isNull() | down.isNull())).alias("_null"),
+        F.count_if(F.col("matched") & (_nonfinite(up) | _nonfinite(down))).alias("_nonfinite"))
     tasks = binary_tasks(aligned)
     scores = auroc(tasks).groupBy("run_id", "usage").agg(
         F.max(F.when(F.col("task") == "de", F.col("auroc"))).alias("_de"),
@@ -269,7 +279,8 @@ def score_submission(solution: DataFrame, submissions: DataFrame, strict: bool =
     res = parts.join(budgets, "run_id", "left").join(scores, ["run_id", "usage"], "left")
     error = (F.when(~F.coalesce("_budget_ok", F.lit(True)), F.lit("over_budget"))
              .when(F.col("_unmatched") > 0, F.lit("missing_id"))
-             .when(F.col("_bad") > 0, F.lit("invalid_prediction"))
+             .when(F.col("_null") > 0, F.lit("null_prediction"))
+             .when(F.col("_nonfinite") > 0, F.lit("nonfinite_prediction"))
              .when(F.col("_de").isNull(), F.lit("one_class_de"))
              .when(F.col("_dir").isNull(), F.lit("one_class_dir")))
     out = (res.withColumn("error", error)

@@ -153,10 +153,17 @@ def resolve_prompts(questions: DataFrame, overrides: DataFrame, templates: DataF
                          F.when(use_override, "override").otherwise("template").alias("source"))
 
 
+CHARS_PER_TOKEN = 4
+
+
+def prompt_tokens(prompt: str) -> Column:
+    """Prompt size as floor(characters / 4), counting code points."""
+    return F.floor(F.coalesce(F.length(prompt), F.lit(0)) / CHARS_PER_TOKEN).cast("bigint")
+
+
 def prompt_token_audit(prompts: DataFrame, budget: int = 4096) -> DataFrame:
-    """Prompt size as floor(characters / 4), counting code points, against a budget."""
-    tokens = F.floor(F.coalesce(F.length("prompt"), F.lit(0)) / 4).cast("bigint")
-    return prompts.select("id", tokens.alias("prompt_tokens")).withColumn("over_budget", F.col("prompt_tokens") > budget)
+    """Prompt sizes against a budget."""
+    return prompts.select("id", prompt_tokens("prompt").alias("prompt_tokens")).withColumn("over_budget", F.col("prompt_tokens") > budget)
 
 
 def prompt_token_report(audit: DataFrame) -> DataFrame:
@@ -166,8 +173,12 @@ def prompt_token_report(audit: DataFrame) -> DataFrame:
 
 
 def build_chat_records(gene_pairs: DataFrame) -> DataFrame:
-    """System, user and assistant messages per training row; the assistant answers with a tag."""
-    rows = train_rows(gene_pairs).select("id", "pert", "gene", norm_label("label").alias("label")).distinct()
+    """System, user and assistant messages per training row; the assistant answers with a tag.
+
+    Rows equal as stored count once; other spellings of a label are rows of their own.
+    """
+    rows = (train_rows(gene_pairs).select("id", "pert", "gene", "label").distinct()
+            .withColumn("label", norm_label("label")))
     letter = F.coalesce(*[F.when(F.col("label") == lab, F.lit(le)) for lab, le in LETTER_OF_LABEL.items()],
                         F.lit("C"))
     key = F.when(F.col("label").isin("up", "down"), F.col("label")).otherwise(F.lit("none"))

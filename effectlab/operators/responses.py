@@ -160,12 +160,13 @@ def _prob_field(obj: Column, long_name: str, short_name: str) -> Column:
     return F.when(long_v.isNotNull(), long_v).otherwise(field(obj, short_name))
 
 
-def json_predictions(flat: DataFrame, text_col: str = "content") -> DataFrame:
+def json_predictions(flat: DataFrame, text_col: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
     """Probabilities from the last usable brace-to-brace JSON object of each response.
 
     Candidates run from a '{' to the nearest '}'; a candidate is usable when it is an object whose
     prediction_up (or p_up) and prediction_down (or p_down) are numbers. Values are clamped to [0, 1]
-    and rescaled when their sum exceeds 1. Otherwise (1/3, 1/3) with parsed false.
+    and rescaled when their sum exceeds 1. Otherwise (1/3, 1/3) with parsed false. Columns named in
+    ``keep`` come along.
     """
     cands = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"(?s)(\{.*?\})"), 1)
 
@@ -181,14 +182,15 @@ def json_predictions(flat: DataFrame, text_col: str = "content") -> DataFrame:
     down = F.least(F.greatest(last["down"], F.lit(0.0)), F.lit(1.0))
     total = up + down
     parsed = F.size(usable) > 0
-    out = flat.select("response_id", parsed.alias("parsed"), up.alias("_u"), down.alias("_d"), total.alias("_t"))
+    out = flat.select("response_id", parsed.alias("parsed"), up.alias("_u"), down.alias("_d"), total.alias("_t"),
+                      *(F.col(c).alias(f"_keep_{c}") for c in keep))
     return out.select(
         "response_id",
         F.when(~F.col("parsed"), F.lit(NEUTRAL_JSON_PAIR[0]))
         .when(F.col("_t") > 1, F.col("_u") / F.col("_t")).otherwise(F.col("_u")).alias("prediction_up"),
         F.when(~F.col("parsed"), F.lit(NEUTRAL_JSON_PAIR[1]))
         .when(F.col("_t") > 1, F.col("_d") / F.col("_t")).otherwise(F.col("_d")).alias("prediction_down"),
-        "parsed")
+        "parsed", *(F.col(f"_keep_{c}").alias(c) for c in keep))
 
 
 FENCE_OPEN = r"^```(?i:json)?\s*"

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.operators import datasets, inference, metrics, pairs, prompts, responses, submissions
+from effectlab.operators import datasets, experiments, inference, metrics, pairs, prompts, responses, submissions
 from effectlab.session import materialize
 from effectlab.sources.files import write_csv, write_json_lines
 from effectlab.sources.store import append_rows, merge_latest, read_appended, read_current, write_version
@@ -110,6 +110,32 @@ def track_a_submission_job(questions: DataFrame, model_responses: DataFrame, sol
     return sub, metrics.validate_submission(solution, as_rows)
 
 
+def track_a_logprob_submission_job(questions: DataFrame, model_responses: DataFrame, solution: DataFrame, run_id: str,
+                                   model_name: str, out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the prompt-only track's CSV from responses with token log-probabilities and validate it against the solution."""
+    sub = submissions.track_a_logprob_submission(questions, model_responses, run_id, model_name)
+    write_csv(sub, out_path, single_file=True)
+    return sub, metrics.validate_submission(solution, _as_submission_rows(sub, run_id, "A", with_seeds=True))
+
+
+def final_standings_job(spark: SparkSession, solution: DataFrame, rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``out_dir/standings``, best Private rank first, and ``out_dir/rejected``: every failed check of each run that is not accepted."""
+    write_version(experiments.final_standings(solution, rows).orderBy(F.asc_nulls_last("private_rank"), "run_id"), f"{out_dir}/standings")
+    standings = read_current(spark, f"{out_dir}/standings")
+    limits = {"prompt_tokens_over_limit": "prompt_ok", "tool_calls_over_limit": "calls_ok", "distinct_tools_over_limit": "tools_ok"}
+    budgets = metrics.check_budgets(solution, rows).select("run_id", F.inline(F.array(
+        *(F.struct(F.lit(check).alias("check"), (~F.col(ok)).cast("bigint").alias("n")) for check, ok in limits.items()))))
+    checks = metrics.validate_submission(solution, rows).select("run_id", "check", "n").unionByName(budgets)
+    rejected = checks.filter("n > 0").join(standings.filter("not accepted").select("run_id"), "run_id", "left_semi")
+    write_version(rejected, f"{out_dir}/rejected")
+    return standings, read_current(spark, f"{out_dir}/rejected")
+
+
+def write_prompt_file(prompt_rows: DataFrame, path: str) -> None:
+    """A prompt file (id, prompt) as CSV, which ``read_prompt_overrides`` and the prompt-only run read."""
+    write_csv(prompt_rows.select("id", "prompt"), path)
+
+
 def track_b_submission_job(questions: DataFrame, traces: DataFrame, overrides: DataFrame, templates: DataFrame,
                            solution: DataFrame, run_id: str, model_name: str, out_path: str,
                            n_tools: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.operators import (agents, datasets, evidence, experiments, inference, metrics, prompts, responses,
+from effectlab.operators import (agents, comparison, datasets, evidence, experiments, inference, metrics, prompts, responses,
                                  sampling, submissions)
 from effectlab.operators import pairs as pairs_ops
 from effectlab.session import materialize
@@ -77,6 +77,10 @@ def ingest_screen_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept
 
 
+def screen_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return datasets.screen_agreement(read_table(spark, base_dir, "screen_effects"))
+
+
 def label_screen_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     return datasets.label_screen_effects(read_table(spark, base_dir, "screen_effects"))
 
@@ -322,11 +326,21 @@ def top_partners(spark: SparkSession, base_dir: str) -> DataFrame:
                                  read_table(spark, base_dir, "gene_interactions"), k=10)
 
 
+def _lookup_tables(spark: SparkSession, base_dir: str):
+    return read_table(spark, base_dir, "gene_pairs"), _annotations(spark, base_dir), read_table(spark, base_dir, "gene_interactions")
+
+
 def resolve_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = agents.tool_requests(_traces(spark, base_dir))
-    return evidence.resolve_tool_calls(requests, read_table(spark, base_dir, "gene_pairs"),
-                                       _annotations(spark, base_dir).drop("_stored_order"),
-                                       read_table(spark, base_dir, "gene_interactions"))
+    return evidence.resolve_tool_calls(requests, *_lookup_tables(spark, base_dir))
+
+
+def answer_tool_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evidence.answer_tool_requests(read_table(spark, base_dir, "tool_requests"), *_lookup_tables(spark, base_dir))
+
+
+def evidence_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evidence.evidence_prompts(*_lookup_tables(spark, base_dir), read_table(spark, base_dir, "prompt_templates"))
 
 
 # ---- submissions ------------------------------------------------------------------------------
@@ -395,6 +409,18 @@ def final_standings(spark: SparkSession, base_dir: str) -> DataFrame:
                                        read_table(spark, base_dir, "final_submissions"))
 
 
+def compare_final_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs, rows = read_table(spark, base_dir, "gene_pairs"), read_table(spark, base_dir, "final_submissions")
+    solution = metrics.solution_rows(pairs)
+    accepted = materialize(experiments.final_standings(solution, rows).filter("accepted").select("run_id"))
+    return comparison.compare_runs(solution, rows, accepted, pairs)
+
+
+def score_stored_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean, _ = pairs_ops.ingest_gene_pairs(read_table(spark, base_dir, "gene_pairs"))
+    return experiments.score_stored_runs(pairs_ops.benchmark_parts(clean)["solution"], _responses(spark, base_dir))
+
+
 def experiment_log(spark: SparkSession, base_dir: str, version: str = "v1", notes: str = "stored submissions", run_id=None) -> DataFrame:
     scores = score_submission(spark, base_dir)
     run_id = _first_run(read_table(spark, base_dir, "submission_rows")) if run_id is None else run_id

@@ -63,9 +63,9 @@ budgets AS (
 ),
 parts AS (
   SELECT run_id, usage, count(*) FILTER (WHERE NOT matched) AS unmatched,
-         count(*) FILTER (WHERE matched AND (prediction_up IS NULL OR prediction_down IS NULL
-                          OR isnan(prediction_up) OR isnan(prediction_down)
-                          OR isinf(prediction_up) OR isinf(prediction_down))) AS bad
+         count(*) FILTER (WHERE matched AND (prediction_up IS NULL OR prediction_down IS NULL)) AS nulls,
+         count(*) FILTER (WHERE matched AND (isnan(prediction_up) OR isnan(prediction_down)
+                          OR isinf(prediction_up) OR isinf(prediction_down))) AS nonfinite
   FROM aligned GROUP BY run_id, usage
 ),
 scores AS (
@@ -76,7 +76,8 @@ checked AS (
   SELECT p.run_id, p.usage, s.de, s.dir,
          CASE WHEN NOT coalesce(b.prompt_ok AND b.calls_ok AND b.tools_ok, true) THEN 'over_budget'
               WHEN p.unmatched > 0 THEN 'missing_id'
-              WHEN p.bad > 0 THEN 'invalid_prediction'
+              WHEN p.nulls > 0 THEN 'null_prediction'
+              WHEN p.nonfinite > 0 THEN 'nonfinite_prediction'
               WHEN s.de IS NULL THEN 'one_class_de'
               WHEN s.dir IS NULL THEN 'one_class_dir' END AS error
   FROM parts p LEFT JOIN budgets b USING (run_id) LEFT JOIN scores s USING (run_id, usage)

@@ -18,6 +18,7 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "submission_rows": ("row_id", "run_id", "track", "id", "prediction_up", "prediction_down",
                         "seed_predictions", "reasoning_trace", "tokens_used", "prompt_tokens",
                         "num_tool_calls", "num_distinct_tools", "model_name"),
+    "tool_requests": ("request_id", "run_id", "id", "tool", "pert", "gene", "max_partners", "requested_at"),
     "gene_annotations": ("symbol", "name", "summary", "go_bp", "kegg"),
     "gene_interactions": ("symbol", "partner", "partner_id", "score"),
 }

@@ -172,13 +172,13 @@ def test_auroc_with_tiny_huge_negative_and_infinite_scores(spark):
     assert got == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
 
 
-def test_score_buckets_are_monotone(spark):
-    from effectlab.operators.metrics import _score_bucket
+def testscore_buckets_are_monotone(spark):
+    from effectlab.operators.metrics import score_bucket
     vals = sorted({0.0, 1e-320, 5e-324, 1e-300, 2.0 ** -20, 0.1, 0.25, 0.2500001, 0.49999999, 0.5, 0.75, 0.999999,
                    1.0, 1.5, 2.0, 3.9999, 4.0, 1e6, 1e300, -1e-300, -0.1, -0.5, -1.0, -7.0, -1e300,
                    float("inf"), float("-inf")})
     df = spark.createDataFrame([(v,) for v in vals], "s double")
-    got = [r[0] for r in df.select(_score_bucket(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(score_bucket(F.col("s"))).collect()]
     assert got == sorted(got)
 
 
