@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectlab.sources.json_maps import cached_entries, unreadable_files
 from effectlab.sources.tables import require_columns
 
 
@@ -58,13 +59,12 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 def read_response_logs(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Saved result caches: JSON files that map a request key to its stored result.
 
-    Each file is read whole (one file per task) and exploded into (file, key, result) rows, the
-    result kept as JSON text. Files that are not a JSON object go to the second table (file, text) so
-    a run can inspect or re-request them.
+    Returns (file, key, result) rows, the result as JSON text (strings bare), and the files that hold no JSON object
+    as (file, text), so a run can inspect or re-request them. A file is read entry by entry, so a task's memory doesn't grow with it.
+    Files may lie wherever Arrow's file systems reach; empty ones are passed over.
     """
-    raw = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"),
-                                                       F.col("value").alias("text"))
-    parsed = raw.withColumn("_m", F.from_json("text", "map<string,string>"))
-    entries = parsed.filter(F.col("_m").isNotNull()).select("file", F.explode("_m").alias("key", "result"))
-    unreadable = parsed.filter(F.col("_m").isNull()).select("file", "text")
-    return entries, unreadable
+    # Spark lists the files without reading them
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"))
+    files = files.repartition(F.col("file"))
+    entries = files.mapInArrow(cached_entries, "file string, key string, result string")
+    return entries, files.mapInArrow(unreadable_files, "file string, text string")
