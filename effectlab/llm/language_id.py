@@ -127,8 +127,11 @@ def _learn(rows: list, idf: np.ndarray, rounds: int, rate: float, l1: float, l2:
 def _sample(documents: DataFrame, per_language: int) -> DataFrame:
     """Different texts of each language, those with the least hashes; only the chosen texts are moved, not all."""
     hashed = documents.select("lang", "text", F.xxhash64("text").alias("_hash"))
-    ranked = Window.partitionBy("lang").orderBy("_hash")
-    chosen = hashed.select("lang", "_hash").distinct().withColumn("_n", F.row_number().over(ranked)).filter(F.col("_n") <= per_language)
+    # the least of each of 64 parts of a language first, so that no task ranks a whole language
+    part = F.pmod("_hash", F.lit(64))
+    chosen = hashed.select("lang", "_hash").distinct()
+    for by in (["lang", part], ["lang"]):
+        chosen = chosen.withColumn("_n", F.row_number().over(Window.partitionBy(*by).orderBy("_hash"))).filter(F.col("_n") <= per_language)
     return hashed.join(F.broadcast(chosen.drop("_n")), ["lang", "_hash"], "left_semi").select("lang", "text").distinct()
 
 
