@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effectlab.llm.storage import stored
+
 
 class Rule(NamedTuple):
     verdict: str  # allow or block
@@ -22,7 +24,7 @@ class Rule(NamedTuple):
     path: str  # the beginning of the path
 
 
-#: Suffixes of two parts under which domains are registered; all others have one part.
+#: Suffixes of two parts under which domains are registered, if no table of them is given; all others have one part.
 TWO_PART_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
 
 
@@ -51,17 +53,24 @@ def _strength(groups: DataFrame, prior: str) -> F.Column:
     return groups.agg(F.coalesce(F.when(related > 0, F.least(F.greatest(strength, F.lit(1.0)), F.lit(1000.0))), F.lit(1000.0))).scalar()
 
 
-def host_reputation(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, bound: float = 1.645, suffixes: DataFrame | None = None) -> DataFrame:
     """The posterior share of bad pages of each host in ``outcomes (host, bad)``.
 
     ``bad`` is a boolean, or null for a page without a label. Returns ``host, n, share, low``, where ``low`` lies
-    ``bound`` standard deviations below the posterior mean ``share``. Null hosts count as empty. Without any label all shares are 0.
+    ``bound`` standard deviations below the posterior mean ``share``. ``suffixes (suffix)`` holds the suffixes of two parts. Null hosts count as empty. Without any label all shares are 0.
     """
     hosts = outcomes.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(
         F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("bad"))
     two = F.substring_index("host", ".", -2)
-    hosts = hosts.withColumn("suffix", F.when(two.isin(*TWO_PART_SUFFIXES), two).otherwise(F.substring_index("host", ".", -1)))
+    if suffixes is None:
+        known = two.isin(*TWO_PART_SUFFIXES)
+    else:
+        hosts = hosts.join(suffixes.select(F.col("suffix").alias("_two")).distinct(), two == F.col("_two"), "left")
+        known = F.col("_two").isNotNull()
+    hosts = hosts.withColumn("suffix", F.when(known, two).otherwise(F.substring_index("host", ".", -1)))
     hosts = hosts.withColumn("domain", F.when(two == F.col("suffix"), F.substring_index("host", ".", -3)).otherwise(two))
+    # each level is written once, since the next one reads it several times
+    hosts = stored(hosts.select("host", "n", "bad", "suffix", "domain"), "hosts")
     total = lambda by: hosts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = hosts.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("n")), F.lit(0.0))).scalar()
 
@@ -69,14 +78,17 @@ def host_reputation(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
         groups = groups.withColumn("strength", _strength(groups, prior))
         return groups.withColumn("share", (F.col("bad") + F.col("strength") * F.col(prior)) / (F.col("n") + F.col("strength")))
 
-    suffixes = shrunk(total(["suffix"]).withColumn("prior", overall), "prior").select("suffix", F.col("share").alias("prior"))
-    domains = shrunk(total(["suffix", "domain"]).join(suffixes, "suffix"), "prior").select("domain", F.col("share").alias("prior"))
+    by_suffix = shrunk(total(["suffix"]).withColumn("prior", overall), "prior").select("suffix", F.col("share").alias("prior"))
+    by_suffix = stored(by_suffix, "suffixes")
+    domains = shrunk(total(["suffix", "domain"]).join(by_suffix, "suffix"), "prior").select("domain", F.col("share").alias("prior"))
+    domains = stored(domains, "domains")
     judged = shrunk(hosts.join(domains, "domain"), "prior")
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + F.col("strength") + 1))
     return judged.select("host", F.col("n").cast("long").alias("n"), "share", F.greatest(F.lit(0.0), F.col("share") - bound * deviation).alias("low"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), limit: float = 0.5, bound: float = 1.645) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), limit: float = 0.5, bound: float = 1.645,
+               suffixes: DataFrame | None = None) -> DataFrame:
     """Allow or block each row of ``pages (page_id, url)``.
 
     ``outcomes (url, bad)`` are pages with a known outcome (null: unknown). A rule fits its host and all subdomains if the path
@@ -84,7 +96,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = ()
     bad pages is above ``limit``. Returns ``page_id, host, path, rule, verdict``, and ``share`` and ``low`` of the host (null if no
     outcome names it; it is allowed then). Repeated rows and null ids are kept; other columns are ignored.
     """
-    hosts = host_reputation(with_url_parts(outcomes.select("url", "bad")), bound).drop("n")
+    hosts = host_reputation(with_url_parts(outcomes.select("url", "bad")), bound, suffixes).drop("n")
     judged = with_url_parts(pages.select("page_id", "url")).join(hosts, "host", "left").withColumn("fits", _longest_rule(rules))
     by_host = F.when(F.col("low") > limit, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", by_host).alias("verdict"), "share", "low")
