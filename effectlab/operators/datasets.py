@@ -176,9 +176,9 @@ def sample_negatives(pairs: DataFrame, positives: DataFrame, seed=42, max_abs_lo
     cand = (pairs.filter((F.col("label") == "none") & (F.abs(F.col("log2fc")) < max_abs_log2fc))
             .join(positives.select("pert", *extra).distinct(), ["pert"] + extra, "left_semi")
             .withColumn("_h", seeded_hash(seed, F.col("id"))))
-    # The limits differ per gene and per pert, so Spark cannot cut each group to its top rows before
-    # the shuffle; the ranks are bucketed by the seeded hash instead, so a gene or pert holding a large
-    # share of the candidates is numbered by many tasks (same numbers as a plain row_number).
+    # The limits differ per gene, so Spark cannot cut each gene to its top rows before the shuffle; the
+    # ranks are bucketed by the seeded hash instead, so a gene holding a large share of the candidates is
+    # numbered by many tasks (same numbers as a plain row_number).
     gene_need = positives.groupBy("gene", *extra).agg(F.count("*").alias("_need"))
     by_gene = bucketed_row_number(cand.join(gene_need, ["gene"] + extra), ["gene", *extra], "_h", ["id"])
     first = by_gene.filter(F.col("_rank") <= F.col("_need")).drop("_rank", "_need")
@@ -186,8 +186,10 @@ def sample_negatives(pairs: DataFrame, positives: DataFrame, seed=42, max_abs_lo
             .unionByName(first.select("pert", *extra, F.lit(1).alias("_one")))
             .groupBy("pert", *extra).agg(F.count("*").alias("_have")))
     rest = cand.join(first.select("id"), "id", "left_anti").join(have, ["pert"] + extra)
-    by_pert = bucketed_row_number(rest, ["pert", *extra], "_h", ["id"])
-    second = by_pert.filter(F.col("_rank") <= F.lit(rows_per_pert) - F.col("_have"))
+    # no pert needs more than rows_per_pert rows: with that literal each map task sends only so many per pert
+    first_rows = F.row_number().over(Window.partitionBy("pert", *extra).orderBy("_h", "id"))
+    second = (rest.withColumn("_rank", first_rows).filter(F.col("_rank") <= rows_per_pert)
+              .filter(F.col("_rank") <= F.lit(rows_per_pert) - F.col("_have")))
     cols = ["id", "pert", "gene", "label", "fdr", "log2fc"] + extra
     return (first.select(*cols, F.lit("gene").alias("step"))
             .unionByName(second.select(*cols, F.lit("pert").alias("step"))))

@@ -41,7 +41,9 @@ def lookup_examples(gene_pairs: DataFrame) -> DataFrame:
                .filter(~F.coalesce(F.col("_pp") == F.col("_ep"), F.lit(False)))
                .withColumn("match_kind", F.lit("gene")).select(*cols))
     matched = by_pert.unionByName(by_gene)
-    none = (probes.join(matched.select("probe_id").distinct(), "probe_id", "left_anti")
+    # a probe without match is one whose pert and gene training knows nothing about, so the pairs aren't needed again
+    known = lambda c: ex.select(c).filter(F.col(c).isNotNull()).distinct()
+    none = (probes.join(known("_ep"), F.col("_pp") == F.col("_ep"), "left_anti").join(known("_eg"), F.col("_pg") == F.col("_eg"), "left_anti")
             .select("probe_id", F.lit("none").alias("match_kind"),
                     *[F.lit(None).cast("string").alias(c) for c in cols[2:]]))
     return matched.unionByName(none)
