@@ -186,3 +186,31 @@ def test_null_scores_rank_below_all_others(spark):
     rows = [("a", True, None), ("a", True, 0.5), ("a", False, None), ("a", False, -9.0)]
     got = metrics.auroc(spark.createDataFrame(rows, "g string, target boolean, score double"), ("g",)).first()
     assert (got["positives"], got["negatives"], got["auroc"]) == (2, 2, (0.5 + 0 + 1 + 1) / 4)
+
+
+def _aligned(pairs, rows):
+    return metrics.align_predictions(metrics.solution_rows(pairs), rows)
+
+
+# jobs that need only the questions a run has answered
+MATCHED_ONLY = {
+    "auroc": lambda pairs, rows: metrics.auroc(metrics.binary_tasks(_aligned(pairs, rows))),
+}
+
+
+@pytest.mark.parametrize("name", MATCHED_ONLY)
+def test_no_row_is_made_for_every_run_and_question(spark, name):
+    pairs = _pairs(spark, [("P1_G1", "up", "Public"), ("P2_G2", "none", "Private")])
+    rows = _subs(spark, [("P1_G1", 0.9, 0.0)])
+    plan = MATCHED_ONLY[name](pairs, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(scalar-subquery" not in plan and "explode(array_except" not in plan
+
+
+def test_runs_are_aligned_with_questions_they_lack(spark):
+    pairs = _pairs(spark, [("P1_G1", "up", "Public"), ("P2_G2", "none", "Private"), ("P3_G3", "down", "Public")])
+    rows = _subs(spark, [("P1_G1", 0.9, 0.0), ("P2_G2", 0.1, 0.0)]).union(
+        _subs(spark, [("P1_G1", 0.5, 0.1), ("P1_G1", 0.4, 0.1)], run="run2").withColumn("row_id", F.col("row_id") + 10))
+    got = sorted((r["run_id"], r["id"], r["matched"], r["prediction_up"]) for r in _aligned(pairs, rows).collect() if r["matched"])
+    assert got == [("run1", "P1_G1", True, 0.9), ("run1", "P2_G2", True, 0.1), ("run2", "P1_G1", True, 0.4), ("run2", "P1_G1", True, 0.5)]
+    lacking = sorted((r["run_id"], r["id"], r["prediction_up"]) for r in _aligned(pairs, rows).collect() if not r["matched"])
+    assert lacking == [("run1", "P3_G3", None), ("run2", "P2_G2", None), ("run2", "P3_G3", None)]
