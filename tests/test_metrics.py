@@ -195,6 +195,7 @@ def _aligned(pairs, rows):
 # jobs that need only the questions a run has answered
 MATCHED_ONLY = {
     "auroc": lambda pairs, rows: metrics.auroc(metrics.binary_tasks(_aligned(pairs, rows))),
+    "binary_tasks": lambda pairs, rows: metrics.binary_tasks(_aligned(pairs, rows)),
 }
 
 
