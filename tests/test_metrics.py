@@ -197,6 +197,7 @@ MATCHED_ONLY = {
     "auroc": lambda pairs, rows: metrics.auroc(metrics.binary_tasks(_aligned(pairs, rows))),
     "binary_tasks": lambda pairs, rows: metrics.binary_tasks(_aligned(pairs, rows)),
     "confusion_matrix": lambda pairs, rows: metrics.confusion_matrix(metrics.decide_labels(_aligned(pairs, rows))),
+    "decide_labels": lambda pairs, rows: metrics.decide_labels(_aligned(pairs, rows)),
 }
 
 
