@@ -198,6 +198,7 @@ MATCHED_ONLY = {
     "binary_tasks": lambda pairs, rows: metrics.binary_tasks(_aligned(pairs, rows)),
     "confusion_matrix": lambda pairs, rows: metrics.confusion_matrix(metrics.decide_labels(_aligned(pairs, rows))),
     "decide_labels": lambda pairs, rows: metrics.decide_labels(_aligned(pairs, rows)),
+    "mean_score_by_label": lambda pairs, rows: metrics.mean_score_by_label(_aligned(pairs, rows)),
 }
 
 
