@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from effectlab.operators import metrics
+from effectlab.operators import experiments, metrics
 
 SUB_SCHEMA = ("row_id bigint, run_id string, track string, id string, prediction_up double, prediction_down double, "
               "seed_predictions array<struct<seed:int,prediction_up:double,prediction_down:double,reasoning_trace:string>>, "
@@ -199,6 +199,7 @@ MATCHED_ONLY = {
     "confusion_matrix": lambda pairs, rows: metrics.confusion_matrix(metrics.decide_labels(_aligned(pairs, rows))),
     "decide_labels": lambda pairs, rows: metrics.decide_labels(_aligned(pairs, rows)),
     "mean_score_by_label": lambda pairs, rows: metrics.mean_score_by_label(_aligned(pairs, rows)),
+    "multi_split_summary": lambda pairs, rows: experiments.multi_split_summary(pairs, rows),
 }
 
 
