@@ -200,6 +200,7 @@ MATCHED_ONLY = {
     "decide_labels": lambda pairs, rows: metrics.decide_labels(_aligned(pairs, rows)),
     "mean_score_by_label": lambda pairs, rows: metrics.mean_score_by_label(_aligned(pairs, rows)),
     "multi_split_summary": lambda pairs, rows: experiments.multi_split_summary(pairs, rows),
+    "score_submission": lambda pairs, rows: metrics.score_submission(metrics.solution_rows(pairs), rows),
 }
 
 
