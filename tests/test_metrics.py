@@ -201,6 +201,7 @@ MATCHED_ONLY = {
     "mean_score_by_label": lambda pairs, rows: metrics.mean_score_by_label(_aligned(pairs, rows)),
     "multi_split_summary": lambda pairs, rows: experiments.multi_split_summary(pairs, rows),
     "score_submission": lambda pairs, rows: metrics.score_submission(metrics.solution_rows(pairs), rows),
+    "validate_submission": lambda pairs, rows: metrics.validate_submission(metrics.solution_rows(pairs), rows),
 }
 
 
