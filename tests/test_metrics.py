@@ -202,6 +202,7 @@ MATCHED_ONLY = {
     "multi_split_summary": lambda pairs, rows: experiments.multi_split_summary(pairs, rows),
     "score_submission": lambda pairs, rows: metrics.score_submission(metrics.solution_rows(pairs), rows),
     "validate_submission": lambda pairs, rows: metrics.validate_submission(metrics.solution_rows(pairs), rows),
+    "leaderboard": lambda pairs, rows: experiments.leaderboard(metrics.solution_rows(pairs), rows),
 }
 
 
