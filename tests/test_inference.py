@@ -97,3 +97,25 @@ def test_a_broken_run_keeps_what_was_finished(spark, scratch):
     assert 0 < len(kept) < 12
     whole = run(healthy_model_factory).collect()
     assert len(whole) == 12 and sum("A</answer>" in r["completion"] for r in whole) == len(kept)
+
+
+def test_answers_of_many_requests_share_a_frame():
+    """The answers are made up for the test; a failed call may lack a status."""
+    now = dt.datetime.now(dt.timezone.utc)
+    answers = ([(n, "r", f"Q{n}", 42, 1, now, n % 3 > 0, 200 if n % 3 else None, "{}" if n % 3 else None, None)] for n in range(1000))
+    frames = list(inference.answer_frames(answers))
+    assert len(frames) == 4 and [i for f in frames for i in f["response_id"]] == list(range(1000))
+
+
+def test_statuses_of_different_requests_stay_whole_numbers_or_null(spark):
+    req = spark.createDataFrame([("r", "Q0", 42, "p0", 0), ("r", "Q1", 42, "x", 0)], "run_id string, id string, seed int, prompt string, attempts bigint")
+
+    def factory():
+        def call(prompt, seed):
+            if prompt == "x":
+                raise RuntimeError("made-up failure without a status")
+            return "{}"
+        return call
+
+    out = inference.batch_infer(req, factory, max_retries=0, backoff=(), partitions=1).collect()
+    assert {r["id"]: r["http_status"] for r in out} == {"Q0": 200, "Q1": None}
