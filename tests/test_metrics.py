@@ -1,6 +1,7 @@
 """Scoring: known answers, AUROC laws against brute-force pair counting, validation and budgets."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,6 +215,18 @@ def test_no_row_is_made_for_every_run_and_question(spark, name):
     assert "explode(scalar-subquery" not in plan and "explode(array_except" not in plan
 
 
+# jobs whose memory in Spark's driver must not grow with the questions
+SHUFFLED_BY_ID = ["binary_tasks"]
+
+
+@pytest.mark.parametrize("name", SHUFFLED_BY_ID)
+def test_tables_of_questions_are_not_broadcast(spark, name):
+    pairs = _pairs(spark, [("P1_G1", "up", "Public"), ("P2_G2", "none", "Private")])
+    plan = MATCHED_ONLY[name](pairs, _subs(spark, [("P1_G1", 0.9, 0.0)]))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if re.search(r"Join \w+, .*\b(id|pert|gene)#\d+ = ", line)]
+    assert joins and all("strategy=merge" in line for line in joins), joins
+
+
 def test_runs_are_aligned_with_questions_they_lack(spark):
     pairs = _pairs(spark, [("P1_G1", "up", "Public"), ("P2_G2", "none", "Private"), ("P3_G3", "down", "Public")])
     rows = _subs(spark, [("P1_G1", 0.9, 0.0), ("P2_G2", 0.1, 0.0)]).union(
