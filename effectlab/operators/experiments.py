@@ -40,9 +40,10 @@ def multi_split_summary(gene_pairs: DataFrame, submissions: DataFrame, split_see
     keys = test_rows(gene_pairs).select("id", "pert", "gene").distinct()
     perts = _held_out_per_seed(keys, "pert", split_seeds, frac_perts)
     genes = _held_out_per_seed(keys, "gene", split_seeds, frac_genes)
-    eval_ids = keys.join(perts, "pert").join(genes, ["gene", "split_seed"]).select("split_seed", "id").distinct()
+    eval_ids = (keys.join(perts.hint(metrics.SHUFFLED), "pert").join(genes.hint(metrics.SHUFFLED), ["gene", "split_seed"])
+                .select("split_seed", "id").distinct())
     aligned = metrics.align_predictions(solution, submissions)
-    tasks = metrics.binary_tasks(aligned).join(eval_ids, "id")
+    tasks = metrics.binary_tasks(aligned).join(eval_ids.hint(metrics.SHUFFLED), "id")
     per_split = metrics.auroc(tasks, group_cols=("run_id", "split_seed", "task"))
     wide = per_split.groupBy("run_id", "split_seed").agg(
         F.max(F.when(F.col("task") == "de", F.col("auroc"))).alias("de_auroc"),
