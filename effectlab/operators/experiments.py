@@ -64,7 +64,7 @@ def multi_split_summary(gene_pairs: DataFrame, submissions: DataFrame, split_see
 def leaderboard(solution: DataFrame, submissions: DataFrame, usage: str = "Private") -> DataFrame:
     """Valid runs of one part ranked by score; tokens and tool calls are shown but do not rank."""
     scores = metrics.score_submission(solution, submissions).filter((F.col("usage") == usage) & F.col("valid"))
-    subs = metrics.submission_rows_once(submissions).join(solution.select("id").distinct(), "id", "left_semi")
+    subs = metrics.submission_rows_once(submissions).join(solution.select("id").distinct().hint(metrics.SHUFFLED), "id", "left_semi")
     usage_sums = subs.groupBy("run_id").agg(F.max("track").alias("track"),
                                             F.sum(parse_count("tokens_used")).alias("tokens_used"),
                                             F.sum(parse_count("num_tool_calls")).alias("tool_calls"))
@@ -83,7 +83,8 @@ def final_standings(solution: DataFrame, submissions: DataFrame) -> DataFrame:
     scores = metrics.score_submission(solution, submissions)
     part = lambda usage: F.max(F.when(F.col("usage") == usage, F.struct("valid", "score", "error"))).alias(usage)
     parts = scores.groupBy("run_id").agg(part("Public"), part("Private"))
-    counted = metrics.submission_rows_once(submissions).join(solution.select("id").distinct().withColumn("_known", F.lit(True)), "id", "left")
+    known = solution.select("id").distinct().withColumn("_known", F.lit(True)).hint(metrics.SHUFFLED)
+    counted = metrics.submission_rows_once(submissions).join(known, "id", "left")
     total = lambda c: F.coalesce(F.sum(F.when(F.col("_known"), parse_count(c))), F.lit(0)).cast("bigint")
     spent = counted.groupBy("run_id").agg(F.max("track").alias("track"), total("tokens_used").alias("tokens_used"), total("num_tool_calls").alias("tool_calls"))
     accepted = F.coalesce(F.col("Public.valid") & F.col("Private.valid"), F.lit(False))

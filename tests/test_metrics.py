@@ -216,7 +216,7 @@ def test_no_row_is_made_for_every_run_and_question(spark, name):
 
 
 # jobs whose memory in Spark's driver must not grow with the questions
-SHUFFLED_BY_ID = ["binary_tasks", "confusion_matrix", "decide_labels", "mean_score_by_label", "multi_split_summary", "validate_submission"]
+SHUFFLED_BY_ID = ["binary_tasks", "confusion_matrix", "decide_labels", "mean_score_by_label", "multi_split_summary", "validate_submission", "leaderboard"]
 
 
 @pytest.mark.parametrize("name", SHUFFLED_BY_ID)
