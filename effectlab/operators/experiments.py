@@ -14,7 +14,7 @@ from effectlab.functions.ranking import bucketed_row_number
 from effectlab.operators import metrics, prompts, responses
 from effectlab.operators.inference import DEFAULT_SEEDS, batch_infer
 from effectlab.operators.pairs import test_rows, train_rows
-from effectlab.session import materialize, work_dir
+from effectlab.session import materialize
 
 METRICS = ("de_auroc", "dir_auroc", "score")
 
@@ -174,15 +174,15 @@ def evaluate_prompts(gene_pairs: DataFrame, templates: DataFrame, model_factory:
         part_rows = blocked_split(base, seed=s, frac_perts=frac_perts, frac_genes=frac_genes)
         part_rows = part_rows.filter(F.col("split") == part).withColumn("split_seed", F.lit(int(s)))
         splits = part_rows if splits is None else splits.unionByName(part_rows)
+    # The splits are read for the questions and again for their labels, so they are drawn once.
+    splits = materialize(splits)
     questions = splits.select("id", "pert", "gene").distinct()
     rendered = prompts.render_prompts(questions, templates)
-    requests = rendered.select(F.concat(F.lit(run_prefix + "-t"), F.col("template_id").cast("string")).alias("run_id"),
-                               "id", F.lit(42).alias("seed"), "prompt", "template_id")
-    answers = batch_infer(requests.drop("template_id"), model_factory, max_retries=max_retries, backoff=backoff)
+    run_of = F.concat(F.lit(run_prefix + "-t"), F.col("template_id").cast("string")).alias("run_id")
+    requests = rendered.select(run_of, "id", F.lit(42).alias("seed"), "prompt")
     # Model calls have side effects: materialise them once in the shared checkpoint folder.
-    work_dir(gene_pairs.sparkSession)
-    answers = answers.checkpoint(eager=True)
-    latest = responses.latest_responses(answers).join(requests.select("run_id", "template_id").distinct(), "run_id")
+    answers = materialize(batch_infer(requests, model_factory, max_retries=max_retries, backoff=backoff))
+    latest = responses.latest_responses(answers).join(templates.select(run_of, "template_id").distinct(), "run_id")
     latest = latest.join(templates.select("template_id", asks_for_json(F.col("body")).alias("_json")), "template_id")
     flat = responses.parse_completions(latest.withColumn("_text", F.when(F.col("ok"), F.col("completion"))), "_text")
     # each text goes to the one reader that its template asks for
@@ -197,7 +197,8 @@ def evaluate_prompts(gene_pairs: DataFrame, templates: DataFrame, model_factory:
                         (F.col("ok") & F.coalesce("parse_ok", F.lit(False)) & read).alias("_parsed"))
     labelled = (splits.select("id", "split_seed", norm_label("label").alias("label"))
                 .filter(F.col("label").isin(*LABELS)))
-    joined = labelled.join(preds, "id")
+    # Scores and counts both read these few columns, so each text is parsed once.
+    joined = materialize(labelled.join(preds.hint(metrics.SHUFFLED), "id"))
     # binary_tasks groups by run and part: the template stands in the run, the split seed in the part.
     aligned = joined.select(F.col("template_id").cast("string").alias("run_id"),
                             F.col("split_seed").cast("string").alias("usage"), "id", "label", "prediction_up",

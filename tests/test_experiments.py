@@ -72,3 +72,13 @@ def test_prompt_variants_are_scored_per_template(spark):
                                        backoff=(0.0,)).collect()
     assert {(r["template_id"], r["split_seed"]) for r in got} == {(1, 0), (1, 1), (2, 0), (2, 1)}
     assert all(r["rows"] == r["parsed"] for r in got)
+
+
+def test_answers_are_parsed_once(spark):
+    rows = [(f"P{p}_G{g}", f"P{p}", f"G{g}", ["up", "down", "none"][g % 3], "Train") for p in range(4) for g in range(4)]
+    pairs = spark.createDataFrame(rows, "id string, pert string, gene string, label string, usage string")
+    templates = spark.createDataFrame([(1, "fixed", "Which way?", None)], "template_id bigint, dialect string, body string, updated_at timestamp")
+    got = experiments.evaluate_prompts(pairs, templates, oracle_model_factory, part="dev", backoff=(0.0,))
+    # scores and counts both start from predictions that are already read
+    assert "from_json" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["template_id"] for r in got.collect()] == [1]
